@@ -38,7 +38,7 @@ from pyspark.sql.types import (
 
 from patronscope.functions import vocab
 from patronscope.functions.numbers import numeric_value, parse_number
-from patronscope.functions.text import as_text, normalise_name
+from patronscope.functions.text import as_text, normalise_name, normalise_name_expr
 from patronscope.operators.stats import long_values, quantiles_by_measure
 from patronscope.operators.topk import top_k_per_group
 
@@ -111,11 +111,83 @@ def _chunks(items, size):
         yield items[i : i + size]
 
 
+def frequency_stats(vf: DataFrame, keys: list[str], ts_keys: Column | None = None, parse_keys: Column | None = None,
+                    sample_k: int = 5, mode_k: int = 5, salt_buckets: int = 64) -> DataFrame:
+    """Per-key statistics from a value-frequency table ``vf(keys..., v, n)``.
+
+    ``v`` is the exact value key as text (timestamps as epoch microseconds
+    where ``ts_keys`` holds); ``parse_keys`` marks keys whose values may be
+    parsed as numbers. Returns one lazy row per key with the columns of
+    ``STATS_SCHEMA`` that depend on values only.
+    """
+    is_ts = ts_keys if ts_keys is not None else F.lit(False)
+    may_parse = parse_keys if parse_keys is not None else F.lit(True)
+    display = F.when(
+        is_ts,
+        F.date_format(F.to_utc_timestamp(F.timestamp_micros(F.col("v").cast("long")), F.current_timezone()), "yyyy-MM-dd HH:mm:ss"),
+    ).otherwise(F.col("v"))
+    parsed = F.when(may_parse & ~is_ts, parse_number(F.col("v"))).cast("double")
+    flagged = vf.select(*keys, "n", display.alias("t"), parsed.alias("x"), is_ts.alias("_ts"))
+    n = F.col("n")
+    t = F.col("t")
+    agg = flagged.groupBy(*keys).agg(
+        F.sum(n).alias("n_non_null"),
+        F.coalesce(F.sum(F.when(F.col("x").isNotNull(), n)), F.lit(0)).alias("numeric_count"),
+        F.min("x").alias("min_parsed"),
+        F.max("x").alias("max_parsed"),
+        (F.sum(F.col("x") * n) / F.sum(F.when(F.col("x").isNotNull(), n))).alias("mean_parsed"),
+        F.coalesce(F.sum(F.when(_id_match(t), n)), F.lit(0)).alias("id_match_count"),
+        F.coalesce(F.sum(F.when(F.col("_ts") | _date_match(t), n)), F.lit(0)).alias("date_count"),
+        F.sum(F.char_length(t) * n).alias("length_sum"),
+        F.coalesce(F.sum(F.when(t.rlike(vocab.EMAIL_VALUE_PATTERN), n)), F.lit(0)).alias("email_count"),
+        F.coalesce(F.sum(F.when(t.rlike(vocab.PHONE_FIND_PATTERN), n)), F.lit(0)).alias("phone_count"),
+        F.count(F.lit(1)).alias("unique_count"),
+    )
+    medians = (
+        flagged.where(F.col("x").isNotNull())
+        .groupBy(*keys, "x")
+        .agg(F.sum("n").alias("n"))
+        .groupBy(*keys)
+        .agg(F.percentile("x", F.lit(0.5), F.col("n")).alias("median_parsed"))
+    )
+    vf_disp = flagged.groupBy(*keys, "t").agg(F.sum("n").alias("n"))
+    modes_max = vf_disp.groupBy(*keys).agg(F.max("n").alias("mode_count"))
+    samples = top_k_per_group(
+        vf_disp.select(*keys, "t"), keys, [F.col("t").asc()], sample_k, salt_buckets=salt_buckets
+    ).groupBy(*keys).agg(F.sort_array(F.collect_list("t")).alias("sample_values"))
+    tops = vf_disp.join(modes_max, keys).where(F.col("n") == F.col("mode_count")).select(*keys, "t")
+    modes = top_k_per_group(tops, keys, [F.col("t").asc()], mode_k, salt_buckets=salt_buckets).groupBy(*keys).agg(
+        F.sort_array(F.collect_list("t")).alias("mode_values")
+    )
+    lower = (
+        vf_disp.select(*keys, F.lower(F.trim("t")).alias("lv"))
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n_distinct_lower"), F.min("lv").alias("_a"), F.max("lv").alias("_b"))
+    )
+    out = (
+        agg.join(medians, keys, "left")
+        .join(modes_max, keys, "left")
+        .join(samples, keys, "left")
+        .join(modes, keys, "left")
+        .join(lower, keys, "left")
+    )
+    pair = F.array_sort(F.array_distinct(F.array("_a", "_b")))
+    return out.select(
+        *keys,
+        "n_non_null", "unique_count", "numeric_count", "min_parsed", "max_parsed", "mean_parsed", "median_parsed",
+        "sample_values", "mode_values", "mode_count",
+        F.when(F.col("n_distinct_lower") <= 2, pair).alias("distinct_lower"),
+        "n_distinct_lower", "id_match_count", "date_count", "length_sum", "email_count", "phone_count",
+    )
+
+
 def column_stats(df: DataFrame, dataset: str, sample_k: int = 5, mode_k: int = 5, salt_buckets: int = 64) -> DataFrame:
     """One row per column of ``df`` with the raw statistics (see ``STATS_SCHEMA``).
 
     Every statistic is derived from the value-frequency table, so each pattern
     test runs once per distinct value and the whole profile is a single job.
+    The result (one row per column) is collected and returned as a small frame.
     """
     spark: SparkSession = df.sparkSession
     fields = df.schema.fields
@@ -138,65 +210,8 @@ def column_stats(df: DataFrame, dataset: str, sample_k: int = 5, mode_k: int = 5
     vf = long_text.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         is_ts = F.col("column_name").isin(ts_cols) if ts_cols else F.lit(False)
-        display = F.when(
-            is_ts,
-            F.date_format(F.to_utc_timestamp(F.timestamp_micros(F.col("v").cast("long")), F.current_timezone()), "yyyy-MM-dd HH:mm:ss"),
-        ).otherwise(F.col("v"))
-        parsed = F.when(F.col("column_name").isin(parse_cols), parse_number(F.col("v"))) if parse_cols else F.lit(None)
-        parsed = parsed.cast("double")
-        flagged = vf.select(
-            "column_name",
-            "n",
-            display.alias("t"),
-            parsed.alias("x"),
-        )
-        n = F.col("n")
-        t = F.col("t")
-        agg = flagged.groupBy("column_name").agg(
-            F.sum(n).alias("n_non_null"),
-            F.sum(F.when(F.col("x").isNotNull(), n)).alias("numeric_count"),
-            F.min("x").alias("min_parsed"),
-            F.max("x").alias("max_parsed"),
-            (F.sum(F.col("x") * n) / F.sum(F.when(F.col("x").isNotNull(), n))).alias("mean_parsed"),
-            F.sum(F.when(_id_match(t), n)).alias("id_match_count"),
-            F.sum(F.when(is_ts | _date_match(t), n)).alias("date_count"),
-            F.sum(F.char_length(t) * n).alias("length_sum"),
-            F.sum(F.when(t.rlike(vocab.EMAIL_VALUE_PATTERN), n)).alias("email_count"),
-            F.sum(F.when(t.rlike(vocab.PHONE_FIND_PATTERN), n)).alias("phone_count"),
-            F.count(F.lit(1)).alias("unique_count"),
-        )
-        medians = (
-            flagged.where(F.col("x").isNotNull())
-            .groupBy("column_name", "x")
-            .agg(F.sum("n").alias("n"))
-            .groupBy("column_name")
-            .agg(F.percentile("x", F.lit(0.5), F.col("n")).alias("median_parsed"))
-        )
-        vf_disp = flagged.select("column_name", "t", "n")
-        if ts_cols:
-            vf_disp = vf_disp.groupBy("column_name", "t").agg(F.sum("n").alias("n"))
-        modes_max = vf_disp.groupBy("column_name").agg(F.max("n").alias("mode_count"))
-        samples = top_k_per_group(
-            vf_disp.select("column_name", "t"), ["column_name"], [F.col("t").asc()], sample_k, salt_buckets=salt_buckets
-        ).groupBy("column_name").agg(F.sort_array(F.collect_list("t")).alias("sample_values"))
-        tops = vf_disp.join(F.broadcast(modes_max), "column_name").where(F.col("n") == F.col("mode_count")).select("column_name", "t")
-        modes = top_k_per_group(tops, ["column_name"], [F.col("t").asc()], mode_k, salt_buckets=salt_buckets).groupBy(
-            "column_name"
-        ).agg(F.sort_array(F.collect_list("t")).alias("mode_values"))
-        lower = (
-            vf_disp.select("column_name", F.lower(F.trim("t")).alias("lv"))
-            .distinct()
-            .groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("n_distinct_lower"), F.min("lv").alias("_a"), F.max("lv").alias("_b"))
-        )
-        # one row per column: small joins of per-column results, collected once
-        per_col = (
-            agg.join(medians, "column_name", "left")
-            .join(modes_max, "column_name", "left")
-            .join(samples, "column_name", "left")
-            .join(modes, "column_name", "left")
-            .join(lower, "column_name", "left")
-        )
+        may_parse = F.col("column_name").isin(parse_cols) if parse_cols else F.lit(False)
+        per_col = frequency_stats(vf, ["column_name"], is_ts, may_parse, sample_k, mode_k, salt_buckets)
         n_rows = df.count()
         collected = {r["column_name"]: r.asDict() for r in per_col.collect()}
     finally:
@@ -209,35 +224,52 @@ def column_stats(df: DataFrame, dataset: str, sample_k: int = 5, mode_k: int = 5
         d_lower = s.get("n_distinct_lower") or 0
         rows.append(
             (
-                dataset,
-                f.name,
-                i + 1,
-                kinds[f.name],
-                n_rows,
-                n_rows - non_null,
-                non_null,
-                s.get("unique_count") or 0,
-                s.get("numeric_count") or 0,
-                s.get("min_parsed"),
-                s.get("max_parsed"),
-                s.get("mean_parsed"),
-                s.get("median_parsed"),
-                s.get("sample_values") or [],
-                s.get("mode_values") or [],
-                s.get("mode_count"),
-                sorted({s["_a"], s["_b"]}) if 0 < d_lower <= 2 else ([] if d_lower == 0 else None),
-                d_lower,
-                s.get("id_match_count") or 0,
-                s.get("date_count") or 0,
-                s.get("length_sum"),
-                s.get("email_count") or 0,
-                s.get("phone_count") or 0,
-                normalise_name(f.name),
+                dataset, f.name, i + 1, kinds[f.name], n_rows, n_rows - non_null, non_null,
+                s.get("unique_count") or 0, s.get("numeric_count") or 0,
+                s.get("min_parsed"), s.get("max_parsed"), s.get("mean_parsed"), s.get("median_parsed"),
+                s.get("sample_values") or [], s.get("mode_values") or [], s.get("mode_count"),
+                s.get("distinct_lower") if d_lower else [], d_lower,
+                s.get("id_match_count") or 0, s.get("date_count") or 0, s.get("length_sum"),
+                s.get("email_count") or 0, s.get("phone_count") or 0, normalise_name(f.name),
             )
         )
     return spark.createDataFrame(rows, STATS_SCHEMA)
 
 
+def long_stats(cells: DataFrame, keys: list[str], name_col: str, row_counts: DataFrame) -> DataFrame:
+    """Statistics per key of long-form text cells ``(keys..., name_col, v)``; lazy.
+
+    ``row_counts`` gives ``n_rows`` per key. All values are text (as in
+    uploaded CSV files); the result has the columns ``field_flags`` expects.
+    """
+    names = cells.select(*keys, name_col).distinct()
+    vf = cells.where(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("n"))
+    st = frequency_stats(vf, keys)
+    out = names.join(row_counts, keys).join(st, keys, "left")
+    return out.select(
+        *keys,
+        F.col(name_col).alias("column_name"),
+        F.lit("string").alias("dtype"),
+        "n_rows",
+        (F.col("n_rows") - F.coalesce("n_non_null", F.lit(0))).alias("n_null"),
+        F.coalesce("n_non_null", F.lit(0)).alias("n_non_null"),
+        F.coalesce("unique_count", F.lit(0)).alias("unique_count"),
+        F.coalesce("numeric_count", F.lit(0)).alias("numeric_count"),
+        "min_parsed", "max_parsed", "mean_parsed", "median_parsed",
+        F.coalesce("sample_values", F.array().cast("array<string>")).alias("sample_values"),
+        F.coalesce("mode_values", F.array().cast("array<string>")).alias("mode_values"),
+        "mode_count",
+        F.coalesce("distinct_lower", F.array().cast("array<string>")).alias("distinct_lower"),
+        F.coalesce("n_distinct_lower", F.lit(0)).alias("n_distinct_lower"),
+        F.coalesce("id_match_count", F.lit(0)).alias("id_match_count"),
+        F.coalesce("date_count", F.lit(0)).alias("date_count"),
+        "length_sum",
+        F.coalesce("email_count", F.lit(0)).alias("email_count"),
+        F.coalesce("phone_count", F.lit(0)).alias("phone_count"),
+        normalise_name_expr(F.col(name_col)).alias("normalised_name"),
+    )
+
+
 def _contains_any(col: Column, words) -> Column:
     cond = F.lit(False)
     for w in words:

@@ -104,8 +104,8 @@ def warehouse_catalog(spark: SparkSession, base_dir: str, tables=None) -> DataFr
 
 
 def field_catalog_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Warehouse field catalogue: type, role, polarity, confidences, sensitivity, proxy flag."""
-    return warehouse_catalog(spark, base_dir)
+    """Warehouse field catalogue (tables and uploads): type, role, polarity, confidences, flags."""
+    return field_catalog_with_uploads(spark, base_dir)
 
 
 def merge_overrides(catalog: DataFrame, overrides: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -156,3 +156,76 @@ def confirmed_mapping(spark: SparkSession, base_dir: str, dataset: str) -> list[
     confirmed, _ = merge_overrides(cat, inputs.overrides(spark, base_dir).where(F.col("dataset") == dataset))
     rows = confirmed.orderBy("ordinal").collect()
     return [MappedField(r["column_name"], r["role"], r["polarity"], r["ordinal"], bool(r["is_sensitive_candidate"])) for r in rows]
+
+
+# ---------------------------------------------------------------- name and role views
+
+
+def _warehouse_and_upload_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    from patronscope.plans.uploads import upload_dataset_profile
+
+    tables = [dataset_catalog(inputs.read_table(spark, base_dir, t), t) for t in WAREHOUSE_TABLES]
+    common = [
+        "dataset", "column_name", "normalised_name", "logical_type", "_kw", "_adj", "suggested_role", "role_confidence",
+        "suggested_polarity", "polarity_confidence", "is_sensitive_candidate", "is_proxy_inference", "privacy_reasons",
+        "risk_level", "email_rate", "phone_rate", "id_like", "n_rows",
+    ]
+    frames = [t.select(*common) for t in tables]
+    frames.append(upload_dataset_profile(spark, base_dir).select(*common))
+    return inputs.union_all(frames)
+
+
+def normalise_column_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every column name of the six tables and of uploaded headers, normalised for matching."""
+    from patronscope.plans.uploads import upload_cells_frame
+
+    tables = [inputs.PROFILES, inputs.ACCOUNTS, inputs.TOUCHES, inputs.UPLOADS, inputs.CAMPAIGNS, inputs.OVERRIDES]
+    names = [(c,) for t in tables for c in inputs.read_table(spark, base_dir, t).columns]
+    schema_names = spark.createDataFrame(names, "original_name string")
+    headers = upload_cells_frame(spark, base_dir).select(F.col("column_name").alias("original_name"))
+    allnames = schema_names.unionByName(headers).where(F.col("original_name").isNotNull()).distinct()
+    return allnames.select("original_name", rules.normalised("original_name").alias("normalised_name"))
+
+
+def role_by_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword role suggestion per column of the warehouse tables and uploads."""
+    cat = _warehouse_and_upload_catalog(spark, base_dir)
+    return cat.select(
+        "dataset", "column_name", "normalised_name", F.col("_kw.role").alias("role"),
+        F.col("_kw.confidence").alias("confidence"), F.col("_kw.keyword").alias("keyword"),
+    )
+
+
+def role_adjust(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword roles corrected with profile evidence (identifiers, dates, text, binaries, B2B values)."""
+    cat = _warehouse_and_upload_catalog(spark, base_dir)
+    return cat.select(
+        "dataset", "column_name", F.col("_kw.role").alias("keyword_role"), "suggested_role", "role_confidence",
+        F.col("_adj.reason").alias("reason"),
+    )
+
+
+def polarity_assign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Polarity and confidence of each confirmed column from its role and name words."""
+    eff = rules.effective_mapping(inputs.overrides(spark, base_dir))
+    pol = rules.polarity("_n", "role")
+    return eff.withColumn("_n", rules.normalised("column_name")).select(
+        "dataset", "column_name", "role", pol.getField("polarity").alias("polarity"), pol.getField("confidence").alias("polarity_confidence")
+    )
+
+
+def field_catalog_with_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = _warehouse_and_upload_catalog(spark, base_dir)
+    reasons = F.array_compact(
+        F.concat(
+            F.array(
+                F.when(F.col("_kw.keyword").isNotNull(), F.concat(F.lit("name matched keyword '"), F.col("_kw.keyword"), F.lit("'"))),
+                F.col("_adj.reason"),
+            ),
+            F.col("privacy_reasons"),
+        )
+    )
+    return cat.select(
+        "dataset", "column_name", F.col("logical_type").alias("inferred_type"), "suggested_role", "role_confidence",
+        "suggested_polarity", "polarity_confidence", "is_sensitive_candidate", "is_proxy_inference", reasons.alias("reasons"),
+    )
