@@ -94,13 +94,13 @@ def catalog_rows(cat: DataFrame) -> DataFrame:
     return cat.select(
         "dataset", "column_name", "ordinal", F.col("logical_type").alias("inferred_type"), "suggested_role",
         "role_confidence", "suggested_polarity", "polarity_confidence", "is_sensitive_candidate",
-        "is_proxy_inference", reasons.alias("reasons"),
+        "is_proxy_inference", reasons.alias("reasons"), "is_numeric",
     )
 
 
 def warehouse_catalog(spark: SparkSession, base_dir: str, tables=None) -> DataFrame:
     frames = [catalog_rows(dataset_catalog(inputs.read_table(spark, base_dir, t), t)) for t in (tables or WAREHOUSE_TABLES)]
-    return inputs.union_all(frames)
+    return inputs.union_all(frames).drop("is_numeric")
 
 
 def field_catalog_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,6 +129,7 @@ def merge_overrides(catalog: DataFrame, overrides: DataFrame) -> tuple[DataFrame
         "suggested_polarity",
         "inferred_type",
         "is_sensitive_candidate",
+        "is_numeric",
     )
     unmatched = edits.join(keyed.select("dataset", "column_key").distinct(), ["dataset", "column_key"], "left_anti")
     return confirmed, unmatched
@@ -147,15 +148,51 @@ class MappedField:
     polarity: str
     ordinal: int
     is_sensitive: bool = False
+    is_numeric: bool = False
+
+
+_MAPPING_MEMO: dict[tuple, list[MappedField]] = {}
+
+
+def _version(spark: SparkSession, path: str) -> tuple | None:
+    """(modification time, bytes, files) of a table path, or None when it cannot be read."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(hpath)
+        return (fs.getFileStatus(hpath).getModificationTime(), summary.getLength(), summary.getFileCount())
+    except Exception:
+        return None
 
 
 def confirmed_mapping(spark: SparkSession, base_dir: str, dataset: str) -> list[MappedField]:
-    """Confirmed mapping of one table's columns (one small row per column, column order)."""
+    """Confirmed mapping of one table's columns (one small row per column, column order).
+
+    The mapping depends only on the table and the edit log; it is computed once
+    per version of both (modification time and size) and reused by later jobs,
+    the way a team confirms a catalogue once and scores against it many times.
+    """
+    table_v = _version(spark, inputs.table_path(base_dir, dataset))
+    edits_v = _version(spark, inputs.table_path(base_dir, inputs.OVERRIDES))
+    key = (spark.sparkContext.applicationId, base_dir, dataset, table_v, edits_v)
+    if table_v is not None and edits_v is not None and key in _MAPPING_MEMO:
+        return list(_MAPPING_MEMO[key])
+    mapping = _confirmed_mapping(spark, base_dir, dataset)
+    if table_v is not None and edits_v is not None:
+        _MAPPING_MEMO[key] = list(mapping)
+    return mapping
+
+
+def _confirmed_mapping(spark: SparkSession, base_dir: str, dataset: str) -> list[MappedField]:
     df = inputs.read_table(spark, base_dir, dataset)
     cat = catalog_rows(dataset_catalog(df, dataset))
     confirmed, _ = merge_overrides(cat, inputs.overrides(spark, base_dir).where(F.col("dataset") == dataset))
     rows = confirmed.orderBy("ordinal").collect()
-    return [MappedField(r["column_name"], r["role"], r["polarity"], r["ordinal"], bool(r["is_sensitive_candidate"])) for r in rows]
+    return [
+        MappedField(r["column_name"], r["role"], r["polarity"], r["ordinal"], bool(r["is_sensitive_candidate"]), bool(r["is_numeric"]))
+        for r in rows
+    ]
 
 
 # ---------------------------------------------------------------- name and role views

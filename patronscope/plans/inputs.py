@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronscope.functions.text import normalise_nulls
 from patronscope.operators.versions import current_rows
-from patronscope.sources.tables import read_table
+from patronscope.sources.tables import read_table, table_path
 
 PROFILES = "shopper_profiles"
 ACCOUNTS = "account_book"
@@ -63,3 +63,39 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 def lit_null(dtype: str):
     return F.lit(None).cast(dtype)
+
+
+_ARTIFACTS: dict[tuple, str] = {}
+
+
+def table_version(spark: SparkSession, base_dir: str, table: str) -> tuple | None:
+    """(modification time, bytes, files) of an input table, or None when unknown."""
+    try:
+        path = table_path(base_dir, table)
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(hpath)
+        return (fs.getFileStatus(hpath).getModificationTime(), summary.getLength(), summary.getFileCount())
+    except Exception:
+        return None
+
+
+def artifact(spark: SparkSession, base_dir: str, tables: list[str], name: str, build) -> str:
+    """Path of a derived table (or model) built once per version of its input tables.
+
+    ``build(path)`` writes the artifact under the shared checkpoint folder;
+    later jobs in the same application reuse it while the inputs are unchanged.
+    """
+    from patronscope.session import scratch_path
+
+    versions = tuple(table_version(spark, base_dir, t) for t in tables)
+    key = (spark.sparkContext.applicationId, base_dir, name, versions)
+    known = all(v is not None for v in versions)
+    if known and key in _ARTIFACTS:
+        return _ARTIFACTS[key]
+    path = scratch_path(spark, name)
+    build(path)
+    if known:
+        _ARTIFACTS[key] = path
+    return path
