@@ -34,13 +34,18 @@ def _keyword_rows():
 
 
 def keyword_role_sql(n: str) -> str:
-    def hit(role, conf, kw):
-        return f"named_struct('role', {_q(role)}, 'confidence', CAST({conf} AS DOUBLE), 'keyword', {_q(kw)})"
+    """First exact keyword match in priority order (0.96), else first contained keyword (0.88)."""
+    pairs = ", ".join(
+        f"named_struct('role', {_q(r)}, 'keyword', {_q(kw)}, 'kn', {_q(kn)})" for r, _p, _o, kw, kn in _keyword_rows() if kn
+    )
+    arr = f"array({pairs})"
+    exact = f"try_element_at(filter({arr}, s -> s.kn = {n}), 1)"
+    contained = f"try_element_at(filter({arr}, s -> contains({n}, s.kn)), 1)"
+
+    def out(hit: str, conf: float) -> str:
+        return f"named_struct('role', {hit}.role, 'confidence', CAST({conf} AS DOUBLE), 'keyword', {hit}.keyword)"
 
-    rows = _keyword_rows()
-    exact = " ".join(f"WHEN {n} = {_q(kn)} THEN {hit(r, 0.96, kw)}" for r, _p, _o, kw, kn in rows)
-    contained = " ".join(f"WHEN contains({n}, {_q(kn)}) THEN {hit(r, 0.88, kw)}" for r, _p, _o, kw, kn in rows if kn)
-    return f"coalesce(CASE {exact} END, CASE {contained} END)"
+    return f"CASE WHEN {exact} IS NOT NULL THEN {out(exact, 0.96)} WHEN {contained} IS NOT NULL THEN {out(contained, 0.88)} END"
 
 
 def keyword_role(n: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from patronscope.functions import vocab
 from patronscope.functions.text import normalise_nulls
 from patronscope.operators import catalog as rules
-from patronscope.operators.profiling import column_stats, field_flags
+from patronscope.operators.profiling import STATS_SCHEMA, column_stats, field_flags
 from patronscope.plans import inputs
 
 WAREHOUSE_TABLES = [inputs.PROFILES, inputs.ACCOUNTS, inputs.TOUCHES]
@@ -26,6 +26,25 @@ def profile_table(df: DataFrame, dataset: str) -> DataFrame:
     return field_flags(column_stats(normalise_nulls(df), dataset))
 
 
+_PROFILE_MEMO: dict[tuple, list] = {}
+
+
+def table_profile(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Profile of an input table, computed once per version of the table.
+
+    The statistics are one small row per column; later jobs in the same
+    application reuse them while the table is unchanged.
+    """
+    version = inputs.table_version(spark, base_dir, table)
+    key = (spark.sparkContext.applicationId, base_dir, table, version)
+    if version is None or key not in _PROFILE_MEMO:
+        rows = column_stats(normalise_nulls(inputs.read_table(spark, base_dir, table)), table).collect()
+        if version is None:
+            return field_flags(spark.createDataFrame(rows, STATS_SCHEMA))
+        _PROFILE_MEMO[key] = rows
+    return field_flags(spark.createDataFrame(_PROFILE_MEMO[key], STATS_SCHEMA))
+
+
 def suggest(profile: DataFrame) -> DataFrame:
     """Add keyword role, adjusted role, polarity, privacy and proxy flags to a profile."""
     n = F.col("normalised_name")
@@ -99,7 +118,7 @@ def catalog_rows(cat: DataFrame) -> DataFrame:
 
 
 def warehouse_catalog(spark: SparkSession, base_dir: str, tables=None) -> DataFrame:
-    frames = [catalog_rows(dataset_catalog(inputs.read_table(spark, base_dir, t), t)) for t in (tables or WAREHOUSE_TABLES)]
+    frames = [catalog_rows(suggest(table_profile(spark, base_dir, t))) for t in (tables or WAREHOUSE_TABLES)]
     return inputs.union_all(frames).drop("is_numeric")
 
 
@@ -129,7 +148,7 @@ def merge_overrides(catalog: DataFrame, overrides: DataFrame) -> tuple[DataFrame
         "suggested_polarity",
         "inferred_type",
         "is_sensitive_candidate",
-        "is_numeric",
+        F.col("is_numeric") if "is_numeric" in keyed.columns else F.lit(False).alias("is_numeric"),
     )
     unmatched = edits.join(keyed.select("dataset", "column_key").distinct(), ["dataset", "column_key"], "left_anti")
     return confirmed, unmatched
@@ -185,8 +204,7 @@ def confirmed_mapping(spark: SparkSession, base_dir: str, dataset: str) -> list[
 
 
 def _confirmed_mapping(spark: SparkSession, base_dir: str, dataset: str) -> list[MappedField]:
-    df = inputs.read_table(spark, base_dir, dataset)
-    cat = catalog_rows(dataset_catalog(df, dataset))
+    cat = catalog_rows(suggest(table_profile(spark, base_dir, dataset)))
     confirmed, _ = merge_overrides(cat, inputs.overrides(spark, base_dir).where(F.col("dataset") == dataset))
     rows = confirmed.orderBy("ordinal").collect()
     return [
@@ -201,7 +219,7 @@ def _confirmed_mapping(spark: SparkSession, base_dir: str, dataset: str) -> list
 def _warehouse_and_upload_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     from patronscope.plans.uploads import upload_dataset_profile
 
-    tables = [dataset_catalog(inputs.read_table(spark, base_dir, t), t) for t in WAREHOUSE_TABLES]
+    tables = [suggest(table_profile(spark, base_dir, t)) for t in WAREHOUSE_TABLES]
     common = [
         "dataset", "column_name", "normalised_name", "logical_type", "_kw", "_adj", "suggested_role", "role_confidence",
         "suggested_polarity", "polarity_confidence", "is_sensitive_candidate", "is_proxy_inference", "privacy_reasons",
@@ -266,3 +284,71 @@ def field_catalog_with_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
         "dataset", "column_name", F.col("logical_type").alias("inferred_type"), "suggested_role", "role_confidence",
         "suggested_polarity", "polarity_confidence", "is_sensitive_candidate", "is_proxy_inference", reasons.alias("reasons"),
     )
+
+
+def export_catalog_json(confirmed: DataFrame, coverage_rows: DataFrame, availability_rows: DataFrame, out_dir: str) -> None:
+    """Write catalogue, coverage and analysis summary as JSON lines (nulls kept as null)."""
+    for name, df in (("catalog", confirmed), ("coverage", coverage_rows), ("analysis", availability_rows)):
+        df.write.mode("overwrite").option("ignoreNullFields", False).json(f"{out_dir}/{name}")
+
+
+def catalog_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the confirmed catalogue, coverage matrix and analysis summary as JSON; read the catalogue back."""
+    from patronscope.plans.coverage import analysis_availability, coverage_matrix
+    from patronscope.session import scratch_path
+
+    out = scratch_path(spark, "catalog_json")
+    confirmed = catalog_override_merge(spark, base_dir)
+    export_catalog_json(confirmed, coverage_matrix(spark, base_dir), analysis_availability(spark, base_dir), out)
+    schema = "dataset string, column_name string, role_override string, polarity_override string, role string, polarity string"
+    return spark.read.schema(schema).json(f"{out}/catalog").select("dataset", "column_name", "role", "polarity")
+
+
+FUZZY_THRESHOLD = 0.9
+FUZZY_WEIGHT = 0.78
+
+
+def fuzzy_roles(names: DataFrame) -> DataFrame:
+    """Best approximate keyword match for names without a keyword role.
+
+    Similarity is the best alignment of the shorter text inside the longer one
+    (1 - edit distance / shorter length over all windows), taken against every
+    keyword of the fixed role vocabulary; matches of at least 0.9 map to the
+    keyword's role with confidence 0.78 x similarity, the best similarity
+    winning and role priority breaking ties.
+    """
+    kws = [F.struct(F.lit(r).alias("role"), F.lit(p).alias("priority"), F.lit(o).alias("kw_order"), F.lit(kn).alias("keyword")) for r, p, o, _kw, kn in rules._keyword_rows()]
+    n = F.col("normalised_name")
+    cand = names.select("*", F.explode(F.array(*kws)).alias("k"))
+    kw = F.col("k.keyword")
+    short = F.when(F.length(kw) <= F.length(n), kw).otherwise(n)
+    long_ = F.when(F.length(kw) <= F.length(n), n).otherwise(kw)
+    m = F.length(short)
+    windows = F.sequence(F.lit(1), F.greatest(F.length(long_) - m + 1, F.lit(1)))
+    best = F.array_max(F.transform(windows, lambda i: F.lit(1.0) - F.levenshtein(short, F.substring(long_, i, m)) / m))
+    scored = cand.where(m > 0).select("*", best.alias("similarity")).where(F.col("similarity") >= FUZZY_THRESHOLD)
+    keys = [c for c in names.columns]
+    top = scored.groupBy(*keys).agg(
+        F.max(F.struct(F.col("similarity"), (-F.col("k.priority")).alias("p"), (-F.col("k.kw_order")).alias("o"), F.col("k.role").alias("role"), F.col("k.keyword").alias("keyword"))).alias("b")
+    )
+    return top.select(
+        *keys, F.col("b.role").alias("role"), F.col("b.keyword").alias("keyword"), F.round("b.similarity", 4).alias("similarity"),
+        F.round(F.col("b.similarity") * FUZZY_WEIGHT, 2).alias("confidence"),
+    )
+
+
+def column_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(dataset, column_name) of the warehouse tables and of uploaded headers."""
+    from patronscope.plans.uploads import upload_cells_frame
+
+    rows = [(t, c) for t in WAREHOUSE_TABLES for c in inputs.read_table(spark, base_dir, t).columns]
+    schema_names = spark.createDataFrame(rows, "dataset string, column_name string")
+    headers = upload_cells_frame(spark, base_dir).select("dataset", "column_name").distinct()
+    return schema_names.unionByName(headers)
+
+
+def role_fuzzy_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roles for otherwise unmapped column names by approximate similarity to role keywords."""
+    names = column_names(spark, base_dir).withColumn("normalised_name", rules.normalised("column_name"))
+    unmapped = names.where(rules.keyword_role("normalised_name").isNull())
+    return fuzzy_roles(unmapped)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronscope.functions import vocab
 from patronscope.functions.text import normalise_name, normalise_nulls
 from patronscope.plans import inputs
-from patronscope.plans.catalog import confirmed_mapping, profile_table
+from patronscope.plans.catalog import confirmed_mapping, table_profile
 
 SEGMENT_THRESHOLD = 0.45
 
@@ -49,7 +49,7 @@ def segment_scores(df: DataFrame, profile: DataFrame, segment_columns: list[str]
 def segment_column_detect(spark: SparkSession, base_dir: str) -> DataFrame:
     """The column most likely to be an existing segment label (score >= 0.45), or none."""
     df = inputs.profiles(spark, base_dir)
-    prof = profile_table(df, inputs.PROFILES)
+    prof = table_profile(spark, base_dir, inputs.PROFILES)
     seg = [f.column for f in confirmed_mapping(spark, base_dir, inputs.PROFILES) if f.role == "existing_segment"]
     scores = segment_scores(df, prof, seg)
     best = scores.orderBy(F.col("score").desc(), F.col("ordinal").asc()).limit(1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patronscope.functions import vocab
 from patronscope.plans import inputs
-from patronscope.plans.catalog import dataset_catalog, profile_table
+from patronscope.plans.catalog import suggest, table_profile
 
 SCANNED_TABLES = [inputs.PROFILES, inputs.ACCOUNTS]
 
@@ -17,7 +17,7 @@ def pii_value_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per text column: share of values that look like e-mail addresses or phone numbers."""
     frames = []
     for t in SCANNED_TABLES:
-        p = profile_table(inputs.read_table(spark, base_dir, t), t).where(F.col("dtype") == "string")
+        p = table_profile(spark, base_dir, t).where(F.col("dtype") == "string")
         nn = F.col("n_non_null")
         email = F.when(nn > 0, F.col("email_count") / nn).otherwise(F.lit(0.0))
         phone = F.when(nn > 0, F.col("phone_count") / nn).otherwise(F.lit(0.0))
@@ -44,9 +44,9 @@ def document_pii_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan_documents(inputs.read_table(spark, base_dir, "documents"))
 
 
-def _catalogs(spark: SparkSession, base_dir: str) -> DataFrame:
-    tables = [inputs.PROFILES, inputs.ACCOUNTS, inputs.TOUCHES]
-    return inputs.union_all([dataset_catalog(inputs.read_table(spark, base_dir, t), t) for t in tables])
+def _catalogs(spark: SparkSession, base_dir: str, tables=None) -> DataFrame:
+    tables = tables or [inputs.PROFILES, inputs.ACCOUNTS, inputs.TOUCHES]
+    return inputs.union_all([suggest(table_profile(spark, base_dir, t)) for t in tables])
 
 
 def pii_name_rules(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,9 +58,9 @@ def pii_name_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def privacy_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+def privacy_scan(spark: SparkSession, base_dir: str, tables=None) -> DataFrame:
     """Per column: privacy flag, risk level, reasons and whether reports leave it out."""
-    cat = _catalogs(spark, base_dir)
+    cat = _catalogs(spark, base_dir, tables)
     return cat.select(
         "dataset",
         "column_name",

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
 
 from patronscope.plans import inputs
-from patronscope.plans.catalog import profile_table
+from patronscope.plans.catalog import table_profile
 
 
 def shopper_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of every column of the customer export (null markers removed, all rows)."""
-    return profile_table(inputs.profiles(spark, base_dir), inputs.PROFILES)
+    return table_profile(spark, base_dir, inputs.PROFILES)
 
 
 def _ratio4(num, den):
