@@ -112,13 +112,17 @@ def _chunks(items, size):
 
 
 def frequency_stats(vf: DataFrame, keys: list[str], ts_keys: Column | None = None, parse_keys: Column | None = None,
-                    sample_k: int = 5, mode_k: int = 5, salt_buckets: int = 64) -> DataFrame:
+                    sample_k: int = 5, mode_k: int = 5, salt_buckets: int = 64, cache: bool = False) -> tuple[DataFrame, DataFrame]:
     """Per-key statistics from a value-frequency table ``vf(keys..., v, n)``.
 
     ``v`` is the exact value key as text (timestamps as epoch microseconds
     where ``ts_keys`` holds); ``parse_keys`` marks keys whose values may be
-    parsed as numbers. Returns one lazy row per key with the columns of
-    ``STATS_SCHEMA`` that depend on values only.
+    parsed as numbers. Per-value tests run once (the flagged table is cached);
+    one aggregate gives counts, pattern hits, numeric stats and the median;
+    one salted top-k pass gives both the sample values and the modes.
+    Returns (stats, flagged): one lazy row per key with the value-dependent
+    columns of ``STATS_SCHEMA``, and the per-value table, which is cached when
+    ``cache`` is set (the caller unpersists it after its action).
     """
     is_ts = ts_keys if ts_keys is not None else F.lit(False)
     may_parse = parse_keys if parse_keys is not None else F.lit(True)
@@ -127,51 +131,59 @@ def frequency_stats(vf: DataFrame, keys: list[str], ts_keys: Column | None = Non
         F.date_format(F.to_utc_timestamp(F.timestamp_micros(F.col("v").cast("long")), F.current_timezone()), "yyyy-MM-dd HH:mm:ss"),
     ).otherwise(F.col("v"))
     parsed = F.when(may_parse & ~is_ts, parse_number(F.col("v"))).cast("double")
-    flagged = vf.select(*keys, "n", display.alias("t"), parsed.alias("x"), is_ts.alias("_ts"))
-    n = F.col("n")
     t = F.col("t")
+    flagged = vf.select(
+        *keys,
+        "n",
+        display.alias("t"),
+        parsed.alias("x"),
+        _id_match(display).alias("_id"),
+        (is_ts | _date_match(display)).alias("_date"),
+        display.rlike(vocab.EMAIL_VALUE_PATTERN).alias("_email"),
+        display.rlike(vocab.PHONE_FIND_PATTERN).alias("_phone"),
+    )
+    if cache:
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    n = F.col("n")
+    has_x = F.col("x").isNotNull()
     agg = flagged.groupBy(*keys).agg(
         F.sum(n).alias("n_non_null"),
-        F.coalesce(F.sum(F.when(F.col("x").isNotNull(), n)), F.lit(0)).alias("numeric_count"),
+        F.coalesce(F.sum(F.when(has_x, n)), F.lit(0)).alias("numeric_count"),
         F.min("x").alias("min_parsed"),
         F.max("x").alias("max_parsed"),
-        (F.sum(F.col("x") * n) / F.sum(F.when(F.col("x").isNotNull(), n))).alias("mean_parsed"),
-        F.coalesce(F.sum(F.when(_id_match(t), n)), F.lit(0)).alias("id_match_count"),
-        F.coalesce(F.sum(F.when(F.col("_ts") | _date_match(t), n)), F.lit(0)).alias("date_count"),
+        (F.sum(F.col("x") * n) / F.sum(F.when(has_x, n))).alias("mean_parsed"),
+        F.percentile(F.col("x"), F.lit(0.5), F.when(has_x, n).otherwise(F.lit(0))).alias("median_parsed"),
+        F.coalesce(F.sum(F.when(F.col("_id"), n)), F.lit(0)).alias("id_match_count"),
+        F.coalesce(F.sum(F.when(F.col("_date"), n)), F.lit(0)).alias("date_count"),
         F.sum(F.char_length(t) * n).alias("length_sum"),
-        F.coalesce(F.sum(F.when(t.rlike(vocab.EMAIL_VALUE_PATTERN), n)), F.lit(0)).alias("email_count"),
-        F.coalesce(F.sum(F.when(t.rlike(vocab.PHONE_FIND_PATTERN), n)), F.lit(0)).alias("phone_count"),
+        F.coalesce(F.sum(F.when(F.col("_email"), n)), F.lit(0)).alias("email_count"),
+        F.coalesce(F.sum(F.when(F.col("_phone"), n)), F.lit(0)).alias("phone_count"),
         F.count(F.lit(1)).alias("unique_count"),
     )
-    medians = (
-        flagged.where(F.col("x").isNotNull())
-        .groupBy(*keys, "x")
-        .agg(F.sum("n").alias("n"))
-        .groupBy(*keys)
-        .agg(F.percentile("x", F.lit(0.5), F.col("n")).alias("median_parsed"))
-    )
     vf_disp = flagged.groupBy(*keys, "t").agg(F.sum("n").alias("n"))
-    modes_max = vf_disp.groupBy(*keys).agg(F.max("n").alias("mode_count"))
-    samples = top_k_per_group(
-        vf_disp.select(*keys, "t"), keys, [F.col("t").asc()], sample_k, salt_buckets=salt_buckets
-    ).groupBy(*keys).agg(F.sort_array(F.collect_list("t")).alias("sample_values"))
-    tops = vf_disp.join(modes_max, keys).where(F.col("n") == F.col("mode_count")).select(*keys, "t")
-    modes = top_k_per_group(tops, keys, [F.col("t").asc()], mode_k, salt_buckets=salt_buckets).groupBy(*keys).agg(
-        F.sort_array(F.collect_list("t")).alias("mode_values")
+    # samples: smallest texts; modes: highest count, then smallest text -- one top-k pass
+    both = vf_disp.select(*keys, "t", "n", F.explode(F.array(F.lit("sample"), F.lit("mode"))).alias("kind"))
+    order = [F.when(F.col("kind") == "mode", -F.col("n")).otherwise(F.lit(0)).asc(), F.col("t").asc()]
+    top = top_k_per_group(
+        both, [*keys, "kind"], order, max(sample_k, mode_k), salt_buckets=salt_buckets,
+        salt_expr=F.pmod(F.xxhash64(F.col("t")), F.lit(salt_buckets)),
+    )
+    picks = top.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when((F.col("kind") == "sample") & (F.col("rank") <= sample_k), F.col("t")))).alias("sample_values"),
+        F.max(F.when(F.col("kind") == "mode", F.col("n"))).alias("mode_count"),
+        F.collect_list(F.when(F.col("kind") == "mode", F.struct(F.col("rank"), F.col("n"), F.col("t")))).alias("_modes"),
+    )
+    modes = F.transform(
+        F.filter(F.col("_modes"), lambda m: (m["n"] == F.col("mode_count")) & (m["rank"] <= mode_k)), lambda m: m["t"]
     )
+    picks = picks.select(*keys, "sample_values", "mode_count", F.sort_array(modes).alias("mode_values"))
     lower = (
         vf_disp.select(*keys, F.lower(F.trim("t")).alias("lv"))
         .distinct()
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n_distinct_lower"), F.min("lv").alias("_a"), F.max("lv").alias("_b"))
     )
-    out = (
-        agg.join(medians, keys, "left")
-        .join(modes_max, keys, "left")
-        .join(samples, keys, "left")
-        .join(modes, keys, "left")
-        .join(lower, keys, "left")
-    )
+    out = agg.join(picks, keys, "left").join(lower, keys, "left")
     pair = F.array_sort(F.array_distinct(F.array("_a", "_b")))
     return out.select(
         *keys,
@@ -179,7 +191,7 @@ def frequency_stats(vf: DataFrame, keys: list[str], ts_keys: Column | None = Non
         "sample_values", "mode_values", "mode_count",
         F.when(F.col("n_distinct_lower") <= 2, pair).alias("distinct_lower"),
         "n_distinct_lower", "id_match_count", "date_count", "length_sum", "email_count", "phone_count",
-    )
+    ), flagged
 
 
 def column_stats(df: DataFrame, dataset: str, sample_k: int = 5, mode_k: int = 5, salt_buckets: int = 64) -> DataFrame:
@@ -207,15 +219,15 @@ def column_stats(df: DataFrame, dataset: str, sample_k: int = 5, mode_k: int = 5
         ]
     )
     long_text = text_df.unpivot([], [f.name for f in fields], "column_name", "v").where(F.col("v").isNotNull())
-    vf = long_text.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    vf = long_text.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    is_ts = F.col("column_name").isin(ts_cols) if ts_cols else F.lit(False)
+    may_parse = F.col("column_name").isin(parse_cols) if parse_cols else F.lit(False)
+    per_col, flagged = frequency_stats(vf, ["column_name"], is_ts, may_parse, sample_k, mode_k, salt_buckets, cache=True)
     try:
-        is_ts = F.col("column_name").isin(ts_cols) if ts_cols else F.lit(False)
-        may_parse = F.col("column_name").isin(parse_cols) if parse_cols else F.lit(False)
-        per_col = frequency_stats(vf, ["column_name"], is_ts, may_parse, sample_k, mode_k, salt_buckets)
         n_rows = df.count()
         collected = {r["column_name"]: r.asDict() for r in per_col.collect()}
     finally:
-        vf.unpersist()
+        flagged.unpersist()
 
     rows = []
     for i, f in enumerate(fields):
@@ -244,7 +256,7 @@ def long_stats(cells: DataFrame, keys: list[str], name_col: str, row_counts: Dat
     """
     names = cells.select(*keys, name_col).distinct()
     vf = cells.where(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("n"))
-    st = frequency_stats(vf, keys)
+    st, _ = frequency_stats(vf, keys)
     out = names.join(row_counts, keys).join(st, keys, "left")
     return out.select(
         *keys,

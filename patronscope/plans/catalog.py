@@ -149,6 +149,7 @@ def merge_overrides(catalog: DataFrame, overrides: DataFrame) -> tuple[DataFrame
         "inferred_type",
         "is_sensitive_candidate",
         F.col("is_numeric") if "is_numeric" in keyed.columns else F.lit(False).alias("is_numeric"),
+        F.when(F.col("role_override").isNotNull(), F.lit(1.0)).otherwise(F.col("role_confidence")).alias("confidence"),
     )
     unmatched = edits.join(keyed.select("dataset", "column_key").distinct(), ["dataset", "column_key"], "left_anti")
     return confirmed, unmatched
@@ -168,6 +169,7 @@ class MappedField:
     ordinal: int
     is_sensitive: bool = False
     is_numeric: bool = False
+    confidence: float = 1.0  # 1.0 for user-confirmed roles
 
 
 _MAPPING_MEMO: dict[tuple, list[MappedField]] = {}
@@ -208,7 +210,10 @@ def _confirmed_mapping(spark: SparkSession, base_dir: str, dataset: str) -> list
     confirmed, _ = merge_overrides(cat, inputs.overrides(spark, base_dir).where(F.col("dataset") == dataset))
     rows = confirmed.orderBy("ordinal").collect()
     return [
-        MappedField(r["column_name"], r["role"], r["polarity"], r["ordinal"], bool(r["is_sensitive_candidate"]), bool(r["is_numeric"]))
+        MappedField(
+            r["column_name"], r["role"], r["polarity"], r["ordinal"], bool(r["is_sensitive_candidate"]), bool(r["is_numeric"]),
+            float(r["confidence"]) if r["confidence"] is not None else 0.0,
+        )
         for r in rows
     ]
 

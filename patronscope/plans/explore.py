@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from patronscope.functions import vocab
+from patronscope.functions.numbers import numeric_value
 from patronscope.functions.text import as_text, normalise_nulls
 from patronscope.operators.stats import long_values, quantiles_by_measure
 from patronscope.operators.topk import top_k_per_group
@@ -239,3 +240,50 @@ def b2b_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     roles = [r for r in vocab.B2B_ROLES if r not in vocab.IDENTITY_ROLES]
     cols = _fields(spark, base_dir, inputs.ACCOUNTS, roles)
     return _counts_and_means(cur, cols, 15, with_median=True)
+
+
+# Funnel stage of each role (awareness to retention).
+FUNNEL_ROLE_STAGES = {
+    "campaign_exposure": "Awareness",
+    "engagement": "Engagement",
+    "session_activity": "Engagement",
+    "page_view": "Engagement",
+    "click_activity": "Engagement",
+    "product_interest": "Consideration/Intent",
+    "category_preference": "Consideration/Intent",
+    "cart_abandonment": "Intent/Friction",
+    "conversion_or_response": "Conversion",
+    "binary_target": "Conversion",
+    "purchase_frequency": "Retention",
+    "loyalty": "Retention",
+    "subscription": "Retention",
+}
+CONFIDENT_ROLE = 0.5
+
+
+def funnel_signal_rows(df: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
+    """Per (stage, field): mean of parsed numbers, or the non-null share when nothing parses."""
+    spark = df.sparkSession
+    if not fields:
+        return spark.createDataFrame([], "stage string, field string, signal double")
+    aggs = []
+    for i, (_stage, c) in enumerate(fields):
+        x = numeric_value(F.col(f"`{c}`"), df.schema[c].dataType)
+        aggs += [F.avg(x).alias(f"m{i}"), F.count(x).alias(f"k{i}"), F.avg(F.col(f"`{c}`").isNotNull().cast("double")).alias(f"p{i}")]
+    r = df.agg(*aggs).collect()[0]
+    rows = []
+    for i, (stage, c) in enumerate(fields):
+        v = r[f"m{i}"] if r[f"k{i}"] else r[f"p{i}"]
+        rows.append((stage, c, None if v is None else round(float(v), 3)))
+    return spark.createDataFrame(rows, "stage string, field string, signal double")
+
+
+def funnel_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Funnel stage and average signal of each confidently mapped field of current customers."""
+    cur = normalise_nulls(inputs.current_profiles(spark, base_dir))
+    mapping = confirmed_mapping(spark, base_dir, inputs.PROFILES)
+    fields = [
+        (FUNNEL_ROLE_STAGES[f.role], f.column) for f in mapping
+        if f.role in FUNNEL_ROLE_STAGES and f.column in cur.columns and f.confidence >= CONFIDENT_ROLE
+    ]
+    return funnel_signal_rows(cur, fields)
