@@ -44,12 +44,27 @@ def overrides(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def current_profiles(spark: SparkSession, base_dir: str, with_versions: bool = False) -> DataFrame:
-    """One current row per customer, values as exported."""
-    return current_rows(profiles(spark, base_dir), PROFILE_KEY, count_col="n_versions" if with_versions else None)
+    """One current row per customer, values as exported.
+
+    The master table is written once per version of the export (a shared
+    table that every later job reads instead of re-merging the versions).
+    """
+    if with_versions:
+        return current_rows(profiles(spark, base_dir), PROFILE_KEY, count_col="n_versions")
+
+    def build(path: str) -> None:
+        current_rows(profiles(spark, base_dir), PROFILE_KEY, count_col=None).write.mode("overwrite").parquet(path)
+
+    return spark.read.parquet(artifact(spark, base_dir, [PROFILES], "current_profiles", build))
 
 
 def current_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_rows(accounts(spark, base_dir), ACCOUNT_KEY, count_col=None)
+    """One current row per account (written once per version of the account book)."""
+
+    def build(path: str) -> None:
+        current_rows(accounts(spark, base_dir), ACCOUNT_KEY, count_col=None).write.mode("overwrite").parquet(path)
+
+    return spark.read.parquet(artifact(spark, base_dir, [ACCOUNTS], "current_accounts", build))
 
 
 def clean_current_profiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -166,6 +166,14 @@ def customer_plan(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Scorin
 
 
 def scored_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scores, buckets and persona of every current customer (lazy; see customer_scoring_run)."""
-    current, plan = customer_plan(spark, base_dir)
-    return score_frame(current, plan)
+    """Scores, buckets and persona of every current customer.
+
+    Written once per version of the export and the edit log; segment, persona
+    and ranking jobs read the stored table.
+    """
+
+    def build(path: str) -> None:
+        current, plan = customer_plan(spark, base_dir)
+        score_frame(current, plan).write.mode("overwrite").parquet(path)
+
+    return spark.read.parquet(inputs.artifact(spark, base_dir, [inputs.PROFILES, inputs.OVERRIDES], "scored_customers", build))
