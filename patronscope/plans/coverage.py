@@ -59,7 +59,11 @@ def coverage_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per dataset: consumer (b2c), business (b2b) or mixed, with a confidence."""
-    m = effective(spark, base_dir)
+    return mode_of(effective(spark, base_dir))
+
+
+def mode_of(m: DataFrame) -> DataFrame:
+    """B2B/B2C signals and mode per dataset of a (dataset, column_name, role) mapping."""
     b2c_roles = vocab.DEMOGRAPHIC_ROLES + vocab.GEOGRAPHIC_ROLES + vocab.PSYCHOGRAPHIC_ROLES + vocab.BEHAVIOURAL_ROLES + ["customer_id", "household_id"]
     agg = m.groupBy("dataset").agg(
         F.count_distinct(F.when(_in_set(F.col("role"), vocab.B2B_ROLES), F.col("role"))).cast("int").alias("b2b_signals"),
@@ -89,7 +93,12 @@ SCORE_FORMULA = "mean of robust min-max scaled fields (1%-99% clipped, negative
 
 def scoring_methodology(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which fields enter each score group, with weight and polarity treatment."""
-    m = effective(spark, base_dir)
+    return methodology(effective(spark, base_dir))
+
+
+def methodology(m: DataFrame) -> DataFrame:
+    """Score-group membership, weight (1 / fields in group), polarity and formula per mapped column."""
+    spark = m.sparkSession
     rows = m.join(F.broadcast(_score_group_dim(spark)), "role")
     weight = F.lit(1.0) / F.count(F.lit(1)).over(Window.partitionBy("dataset", "score_group"))
     formula = (

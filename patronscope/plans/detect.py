@@ -86,18 +86,33 @@ def _keyword_match(name: str, keyword: str) -> bool:
     return len(k) > 3 and k in n
 
 
+def rule_candidates(columns: list[str], mapping: list) -> dict[str, list[str]]:
+    """Columns per business-rule input: mapped roles first (mapping order), then name keywords."""
+    out: dict[str, list[str]] = {}
+    for name, roles, keywords in RULE_INPUTS:
+        ordered: list[str] = []
+        for f in mapping:
+            if f.role in roles and f.column in columns and f.column not in ordered:
+                ordered.append(f.column)
+        for c in columns:
+            if c not in ordered and any(_keyword_match(c, k) for k in keywords):
+                ordered.append(c)
+        out[name] = ordered
+    return out
+
+
+def shopper_rule_candidates(spark: SparkSession, base_dir: str) -> dict[str, list[str]]:
+    mapping = confirmed_mapping(spark, base_dir, inputs.PROFILES)
+    return rule_candidates(inputs.profiles(spark, base_dir).columns, mapping)
+
+
 def candidate_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns each quality rule applies to: mapped roles first, then name keywords."""
     mapping = confirmed_mapping(spark, base_dir, inputs.PROFILES)
     columns = inputs.profiles(spark, base_dir).columns
+    cand = rule_candidates(columns, mapping)
     rows = []
-    for name, roles, keywords in RULE_INPUTS:
-        ordered: list[tuple[str, str]] = []
-        for f in mapping:
-            if f.role in roles and f.column in columns and f.column not in [c for c, _ in ordered]:
-                ordered.append((f.column, "role"))
-        for c in columns:
-            if any(_keyword_match(c, k) for k in keywords) and c not in [x for x, _ in ordered]:
-                ordered.append((c, "keyword"))
-        rows += [(name, i + 1, c, how) for i, (c, how) in enumerate(ordered)]
+    for name, roles, _k in RULE_INPUTS:
+        role_cols = {f.column for f in mapping if f.role in roles}
+        rows += [(name, i + 1, c, "role" if c in role_cols else "keyword") for i, c in enumerate(cand[name])]
     return spark.createDataFrame(rows, "rule_input string, position int, column_name string, matched_by string")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from patronscope.functions.numbers import parse_number
-from patronscope.functions.text import name_tokens, normalise_nulls
+from patronscope.functions.text import name_tokens, normalise_name, normalise_nulls
 from patronscope.plans import inputs
 from patronscope.plans.profiles import shopper_profile
 
@@ -145,36 +145,45 @@ def _datetime_issue(p: DataFrame) -> DataFrame:
     return p.where(F.col("datetime_like")).select("column_name", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-# Business rules over the customer export: (rule, column, other column).
-BUSINESS_RULES = [
-    ("freq0_money", "orders_12m", "total_spend"),
-    ("session0_click", "session_count", "clicks"),
-    ("cart_rate_range", "cart_abandon_rate", None),
-    ("age_range", "age", None),
-    ("negative_spend", "total_spend", None),
-    ("returns_gt_orders", "refund_count", "orders_12m"),
-]
-
-
-def business_rules(nn: DataFrame) -> list[tuple[str, str, str | None, int]]:
-    v = {c: _noscale(nn, c) for c in {"orders_12m", "total_spend", "session_count", "clicks", "cart_abandon_rate", "age", "refund_count"} if c in nn.columns}
-    conds = {
-        "freq0_money": (v["orders_12m"] == 0) & (v["total_spend"] > 0),
-        "session0_click": (v["session_count"] == 0) & (v["clicks"] > 0),
-        "cart_rate_range": (v["cart_abandon_rate"] < 0) | (v["cart_abandon_rate"] > 100),
-        "age_range": (v["age"] < 0) | (v["age"] > 120),
-        "negative_spend": v["total_spend"] < 0,
-        "returns_gt_orders": v["refund_count"] > v["orders_12m"],
-    }
-    gate = (v["refund_count"] > 0) & (v["orders_12m"] >= 0)
-    r = nn.agg(*[F.count_if(c).alias(k) for k, c in conds.items()], F.count_if(gate).alias("_gate")).collect()[0]
-    out = []
-    for rule, col, other in BUSINESS_RULES:
-        if rule == "returns_gt_orders" and r["_gate"] == 0:
-            continue
-        if r[rule] > 0:
-            out.append((rule, col, other, r[rule]))
-    return out
+def _pairs(a: list[str], b: list[str]) -> list[tuple[str, str]]:
+    return [(x, y) for x in a for y in b if x != y]
+
+
+def business_rules(nn: DataFrame, candidates: dict[str, list[str]] | None = None) -> list[tuple[str, str, str | None, int]]:
+    """Rows breaking each business rule, per candidate column (pair); rules without breaks left out.
+
+    ``candidates`` maps rule inputs (frequency, monetary, session, clicks,
+    cart_abandon, age, spend, returns, orders) to columns, as found by
+    :func:`patronscope.plans.detect.rule_candidates`. Values are read without
+    percent scaling; a null operand never breaks a rule.
+    """
+    from patronscope.plans.detect import rule_candidates
+
+    cand = candidates if candidates is not None else rule_candidates(nn.columns, [])
+    v = {c: _noscale(nn, c) for c in nn.columns}
+    rate_words = ["rate", "ratio", "percent", "pct"]
+    checks = []  # (rule, column, other, condition, gate)
+    for f, m in _pairs(cand.get("frequency", []), cand.get("monetary", [])):
+        checks.append(("freq0_money", f, m, (v[f] == 0) & (v[m] > 0), None))
+    for s_, c in _pairs(cand.get("session", []), cand.get("clicks", [])):
+        checks.append(("session0_click", s_, c, (v[s_] == 0) & (v[c] > 0), None))
+    for c in cand.get("cart_abandon", []):
+        if any(w in normalise_name(c) for w in rate_words):
+            checks.append(("cart_rate_range", c, None, (v[c] < 0) | (v[c] > 100), None))
+    for c in cand.get("age", []):
+        checks.append(("age_range", c, None, (v[c] < 0) | (v[c] > 120), None))
+    for c in cand.get("spend", []):
+        checks.append(("negative_spend", c, None, v[c] < 0, None))
+    for r_, o in _pairs(cand.get("returns", []), cand.get("orders", [])):
+        checks.append(("returns_gt_orders", r_, o, v[r_] > v[o], (v[r_] > 0) & (v[o] >= 0)))
+    if not checks:
+        return []
+    aggs = []
+    for i, (_r, _c, _o, cond, gate) in enumerate(checks):
+        aggs.append(F.count_if(cond).alias(f"c{i}"))
+        aggs.append(F.count_if(gate).alias(f"g{i}") if gate is not None else F.lit(1).alias(f"g{i}"))
+    r = nn.agg(*aggs).collect()[0]
+    return [(rule, c, o, r[f"c{i}"]) for i, (rule, c, o, _cond, _g) in enumerate(checks) if r[f"g{i}"] > 0 and r[f"c{i}"] > 0]
 
 
 def business_rule_checks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -183,7 +192,7 @@ def business_rule_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "rule string, column_name string, other_column string, n_rows long")
 
 
-def quality_issues(nn: DataFrame, prof: DataFrame) -> DataFrame:
+def quality_issues(nn: DataFrame, prof: DataFrame, candidates: dict[str, list[str]] | None = None) -> DataFrame:
     """Union of every check as (check, column_name, other_column, n) rows."""
     spark = nn.sparkSession
     schema = "check string, column_name string, other_column string, n long"
@@ -204,12 +213,14 @@ def quality_issues(nn: DataFrame, prof: DataFrame) -> DataFrame:
         parts.append(("impossible_age", r["column_name"], None, r["n_below_zero"] + r["n_above_120"]))
     for r in _datetime_issue(prof).collect():
         parts.append(("datetime_issue", r["column_name"], None, None))
-    for rule, col, other, n in business_rules(nn):
+    for rule, col, other, n in business_rules(nn, candidates):
         parts.append((rule, col, other, n))
     return spark.createDataFrame(parts, schema)
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """All data-quality findings of the customer export in one issue list."""
+    from patronscope.plans.detect import shopper_rule_candidates
+
     prof = shopper_profile(spark, base_dir).cache()
-    return quality_issues(_profiles_nn(spark, base_dir), prof)
+    return quality_issues(_profiles_nn(spark, base_dir), prof, shopper_rule_candidates(spark, base_dir))
