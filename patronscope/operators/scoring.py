@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.operators.stats import long_values, quantiles_by_measure
+from patronscope.operators.stats import long_values
 
 
 @dataclass(frozen=True)
@@ -42,13 +43,30 @@ def scaling_params(values: DataFrame, measures: Sequence[str]) -> dict[str, Scal
     if not measures:
         return {}
     long_df = long_values(values, measures)
-    medians = {m: q[0] for m, q in quantiles_by_measure(long_df, [0.5]).items() if q and q[0] is not None}
-    if not medians:
-        return {}
-    bounds = quantiles_by_measure(long_df.where(F.col("measure").isin(list(medians))), [0.01, 0.99], fill=medians)
+    vf = long_df.groupBy("measure", "x").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # the frequency table is small (distinct values per measure): both stages reuse it
+        medians = {m: q[0] for m, q in _weighted_quantiles(vf, [0.5]).items() if q and q[0] is not None}
+        if not medians:
+            return {}
+        bounds = _weighted_quantiles(vf.where(F.col("measure").isin(list(medians))), [0.01, 0.99], fill=medians)
+    finally:
+        vf.unpersist()
     return {m: Scaling(medians[m], bounds[m][0], bounds[m][1]) for m in medians if m in bounds}
 
 
+def _weighted_quantiles(vf: DataFrame, probs: Sequence[float], fill: dict[str, float] | None = None) -> dict[str, list[float]]:
+    """Exact quantiles per measure from a (measure, x, n) frequency table; nulls take ``fill``."""
+    spark = vf.sparkSession
+    table = vf
+    if fill:
+        fill_df = spark.createDataFrame(list(fill.items()), "measure string, fill_x double")
+        table = vf.join(F.broadcast(fill_df), "measure", "left").select("measure", F.coalesce("x", "fill_x").alias("x"), "n")
+    p = F.array(*[F.lit(float(q)) for q in probs])
+    agg = table.where(F.col("x").isNotNull()).groupBy("measure").agg(F.percentile("x", p, F.col("n")).alias("q"))
+    return {r["measure"]: list(r["q"]) for r in agg.collect()}
+
+
 def raw_scaled(x: Column, p: Scaling) -> Column:
     """Clip the median-filled value to [lo, hi] and map to [0, 1]; 0.5 if hi = lo."""
     if p.hi == p.lo:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,30 +43,51 @@ def quantiles_by_measure(
     before the quantiles are taken (e.g. median imputation); the nulls are
     counted into the frequency table instead of being materialised.
     """
-    vf = long_df.groupBy("measure", "x").agg(F.count(F.lit(1)).alias("n"))
-    if fill:
-        fill_df = long_df.sparkSession.createDataFrame(list(fill.items()), "measure string, fill_x double")
-        vf = vf.join(F.broadcast(fill_df), "measure", "left").select(
-            "measure", F.coalesce("x", "fill_x").alias("x"), "n"
-        )
-        vf = vf.groupBy("measure", "x").agg(F.sum("n").alias("n"))
-    vf = vf.where(F.col("x").isNotNull())
-    if distinct_estimate is None:
-        sizes = {r["measure"]: r["d"] for r in long_df.groupBy("measure").agg(F.approx_count_distinct("x").alias("d")).collect()}
-    else:
-        sizes = distinct_estimate
-    exact = [m for m, d in sizes.items() if d <= exact_limit]
-    approx = [m for m, d in sizes.items() if d > exact_limit]
-    out: dict[str, list[float | None]] = {}
-    p = F.array(*[F.lit(float(q)) for q in probs])
-    if exact:
-        for r in vf.where(F.col("measure").isin(exact)).groupBy("measure").agg(F.percentile("x", p, F.col("n")).alias("q")).collect():
-            out[r["measure"]] = list(r["q"])
-    if approx:
-        base = long_df.where(F.col("measure").isin(approx))
-        if fill:
-            fill_df = long_df.sparkSession.createDataFrame(list(fill.items()), "measure string, fill_x double")
-            base = base.join(F.broadcast(fill_df), "measure", "left").select("measure", F.coalesce("x", "fill_x").alias("x"))
-        for r in base.groupBy("measure").agg(F.percentile_approx("x", p, APPROX_ACCURACY).alias("q")).collect():
-            out[r["measure"]] = [float(v) if v is not None else None for v in r["q"]]
-    return out
+    return multi_quantiles(long_df, [(probs, fill)], exact_limit, distinct_estimate)[0]
+
+
+def multi_quantiles(
+    long_df: DataFrame,
+    requests: Sequence[tuple[Sequence[float], dict[str, float] | None]],
+    exact_limit: int = EXACT_DISTINCT_LIMIT,
+    distinct_estimate: dict[str, int] | None = None,
+) -> list[dict[str, list[float | None]]]:
+    """Several quantile requests over one cached value-frequency table.
+
+    Each request is (probabilities, fill) as in :func:`quantiles_by_measure`.
+    The frequency table (one row per distinct value per measure, with null
+    counts) is built by one shuffle and reused by every request.
+    """
+    spark = long_df.sparkSession
+    vf = long_df.groupBy("measure", "x").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if distinct_estimate is None:
+            sizes = {r["measure"]: r["d"] for r in vf.where(F.col("x").isNotNull()).groupBy("measure").agg(F.count(F.lit(1)).alias("d")).collect()}
+        else:
+            sizes = distinct_estimate
+        exact = [m for m, d in sizes.items() if d <= exact_limit]
+        approx = [m for m, d in sizes.items() if d > exact_limit]
+        results = []
+        for probs, fill in requests:
+            p = F.array(*[F.lit(float(q)) for q in probs])
+            table = vf
+            if fill:
+                fill_df = spark.createDataFrame(list(fill.items()), "measure string, fill_x double")
+                table = vf.join(F.broadcast(fill_df), "measure", "left").select("measure", F.coalesce("x", "fill_x").alias("x"), "n")
+            table = table.where(F.col("x").isNotNull())
+            out: dict[str, list[float | None]] = {}
+            if exact:
+                agg = table.where(F.col("measure").isin(exact)).groupBy("measure").agg(F.percentile("x", p, F.col("n")).alias("q"))
+                for r in agg.collect():
+                    out[r["measure"]] = list(r["q"])
+            if approx:
+                base = long_df.where(F.col("measure").isin(approx))
+                if fill:
+                    fill_df = spark.createDataFrame(list(fill.items()), "measure string, fill_x double")
+                    base = base.join(F.broadcast(fill_df), "measure", "left").select("measure", F.coalesce("x", "fill_x").alias("x"))
+                for r in base.groupBy("measure").agg(F.percentile_approx("x", p, APPROX_ACCURACY).alias("q")).collect():
+                    out[r["measure"]] = [float(v) if v is not None else None for v in r["q"]]
+            results.append(out)
+        return results
+    finally:
+        vf.unpersist()

@@ -46,48 +46,48 @@ def table_profile(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
 
 
 def suggest(profile: DataFrame) -> DataFrame:
-    """Add keyword role, adjusted role, polarity, privacy and proxy flags to a profile."""
+    """Add keyword role, adjusted role, polarity, privacy and proxy flags to a profile.
+
+    Three projections (keyword role, adjusted role, everything that depends on
+    it) so the rule expressions are analysed once each.
+    """
     n = F.col("normalised_name")
-    out = profile.withColumn("_kw", rules.keyword_role("normalised_name"))
-    out = out.withColumn("_adj", rules.adjust_role("_kw.role", "_kw.confidence", "normalised_name"))
-    out = out.withColumn("suggested_role", F.col("_adj.role"))
-    out = out.withColumn("role_confidence", F.round(F.least(F.greatest(F.col("_adj.confidence"), F.lit(0.0)), F.lit(0.99)), 2))
-    out = out.withColumn("_pol", rules.polarity("normalised_name", "suggested_role"))
-    out = out.withColumn("suggested_polarity", F.col("_pol.polarity"))
-    out = out.withColumn("polarity_confidence", F.col("_pol.confidence"))
-    email_rate = F.when(F.col("n_non_null") > 0, F.col("email_count") / F.col("n_non_null")).otherwise(F.lit(0.0))
-    phone_rate = F.when(F.col("n_non_null") > 0, F.col("phone_count") / F.col("n_non_null")).otherwise(F.lit(0.0))
-    out = out.withColumn("email_rate", email_rate).withColumn("phone_rate", phone_rate)
-    out = out.withColumn("name_reasons", rules.privacy_name_reasons("normalised_name"))
+    stage1 = profile.select(
+        "*",
+        rules.keyword_role("normalised_name").alias("_kw"),
+        rules.privacy_name_reasons("normalised_name").alias("name_reasons"),
+        F.when(F.col("n_non_null") > 0, F.col("email_count") / F.col("n_non_null")).otherwise(F.lit(0.0)).alias("email_rate"),
+        F.when(F.col("n_non_null") > 0, F.col("phone_count") / F.col("n_non_null")).otherwise(F.lit(0.0)).alias("phone_rate"),
+    )
+    stage2 = stage1.select("*", rules.adjust_role("_kw.role", "_kw.confidence", "normalised_name").alias("_adj")).select(
+        "*",
+        F.col("_adj.role").alias("suggested_role"),
+        F.round(F.least(F.greatest(F.col("_adj.confidence"), F.lit(0.0)), F.lit(0.99)), 2).alias("role_confidence"),
+    )
     value_high = (F.col("dtype") != "timestamp") & ((F.col("email_rate") > 0.3) | (F.col("phone_rate") > 0.3))
     small_age = n.contains("age") & (F.col("n_rows") < 100)
-    out = out.withColumn(
-        "privacy_reasons",
-        F.array_compact(
-            F.concat(
-                F.col("name_reasons"),
-                F.array(
-                    F.when(value_high & (F.col("email_rate") > 0.3), F.lit("values look like e-mail addresses")),
-                    F.when(value_high & (F.col("phone_rate") > 0.3), F.lit("values look like phone numbers")),
-                    F.when(small_age, F.lit("exact age in a small sample can identify a person")),
-                    F.when(F.col("id_like"), F.lit("column looks like an identifier")),
-                ),
-            )
-        ),
-    )
-    out = out.withColumn(
-        "risk_level",
-        F.when(F.col("id_like") | small_age, "medium")
-        .when(value_high, "high")
-        .when(F.size("name_reasons") > 0, "medium")
-        .otherwise("low"),
+    privacy = F.array_compact(
+        F.concat(
+            F.col("name_reasons"),
+            F.array(
+                F.when(value_high & (F.col("email_rate") > 0.3), F.lit("values look like e-mail addresses")),
+                F.when(value_high & (F.col("phone_rate") > 0.3), F.lit("values look like phone numbers")),
+                F.when(small_age, F.lit("exact age in a small sample can identify a person")),
+                F.when(F.col("id_like"), F.lit("column looks like an identifier")),
+            ),
+        )
     )
-    out = out.withColumn("is_sensitive_candidate", F.size("privacy_reasons") > 0)
-    out = out.withColumn(
-        "is_proxy_inference",
-        F.col("suggested_role").isin(vocab.BEHAVIOURAL_ROLES) & ~F.col("suggested_role").isin(vocab.TARGET_ROLES),
+    pol = rules.polarity("normalised_name", "suggested_role")
+    return stage2.select(
+        "*",
+        pol.alias("_pol"),
+        pol.getField("polarity").alias("suggested_polarity"),
+        pol.getField("confidence").alias("polarity_confidence"),
+        privacy.alias("privacy_reasons"),
+        F.when(F.col("id_like") | small_age, "medium").when(value_high, "high").when(F.size("name_reasons") > 0, "medium").otherwise("low").alias("risk_level"),
+        (F.size(privacy) > 0).alias("is_sensitive_candidate"),
+        (F.col("suggested_role").isin(vocab.BEHAVIOURAL_ROLES) & ~F.col("suggested_role").isin(vocab.TARGET_ROLES)).alias("is_proxy_inference"),
     )
-    return out
 
 
 def dataset_catalog(df: DataFrame, dataset: str) -> DataFrame:
@@ -357,3 +357,9 @@ def role_fuzzy_match(spark: SparkSession, base_dir: str) -> DataFrame:
     names = column_names(spark, base_dir).withColumn("normalised_name", rules.normalised("column_name"))
     unmapped = names.where(rules.keyword_role("normalised_name").isNull())
     return fuzzy_roles(unmapped)
+
+
+def unmatched_role_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Side output of the override merge: latest edits that match no warehouse column."""
+    _, unmatched = merge_overrides(warehouse_catalog(spark, base_dir), inputs.overrides(spark, base_dir))
+    return unmatched.select("dataset", "column_name", "column_key", "role", "polarity", "edited_at")
