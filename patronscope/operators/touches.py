@@ -33,8 +33,13 @@ def with_clean_type(touches: DataFrame) -> DataFrame:
 
 
 def unique_touches(touches: DataFrame) -> DataFrame:
-    """Each touch_id once (redeliveries are identical rows)."""
-    return touches.dropDuplicates(["touch_id"])
+    """Each touch_id once.
+
+    A redelivery repeats the whole row, so distinct rows of the projected
+    columns (which include touch_id) are one row per touch: a hash aggregate
+    with map-side de-duplication, no sort.
+    """
+    return touches.distinct()
 
 
 def hour_start(ts: Column) -> Column:

@@ -234,12 +234,22 @@ def psychographic_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return _counts_and_means(cur, cols, 15, with_median=False).drop("median")
 
 
+# Firmographic and buying-committee fields of the account book profiled for the ideal customer profile.
+ACCOUNT_ICP_FIELDS = [
+    "industry", "company_size", "employee_count", "annual_revenue", "account_health_score", "decision_role",
+    "job_title", "seniority", "technology_stack", "contract_value", "renewal_date",
+]
+
+
 def b2b_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Firmographic fields of current accounts: mean and median of numbers, top values of text."""
     cur = normalise_nulls(inputs.current_accounts(spark, base_dir))
-    roles = [r for r in vocab.B2B_ROLES if r not in vocab.IDENTITY_ROLES]
-    cols = _fields(spark, base_dir, inputs.ACCOUNTS, roles)
-    return _counts_and_means(cur, cols, 15, with_median=True)
+    return firmographic_profile(cur, [c for c in ACCOUNT_ICP_FIELDS if c in cur.columns])
+
+
+def firmographic_profile(accounts: DataFrame, fields: list[str]) -> DataFrame:
+    """Mean and median per numeric field (rank 1) and the top 15 values per text field."""
+    return _counts_and_means(accounts, fields, 15, with_median=True)
 
 
 # Funnel stage of each role (awareness to retention).

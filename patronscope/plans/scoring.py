@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from patronscope.functions import vocab
 from patronscope.functions.numbers import numeric_value, response_flag
@@ -74,8 +75,8 @@ def _measure(f: MappedField) -> Measure:
 def measure_value(df: DataFrame, m: Measure) -> Column:
     col = F.col(f"`{m.name}`")
     dtype = df.schema[m.name].dataType
-    if m.kind == "response":
-        return F.coalesce(response_flag(col).cast("double"), numeric_value(col, dtype))
+    if m.kind == "response" and isinstance(dtype, StringType):
+        return response_flag(col).cast("double")
     return numeric_value(col, dtype)
 
 
