@@ -39,7 +39,7 @@ from pyspark.sql.types import (
 from patronscope.functions import vocab
 from patronscope.functions.numbers import numeric_value, parse_number
 from patronscope.functions.text import as_text, normalise_name, normalise_name_expr
-from patronscope.operators.stats import long_values, quantiles_by_measure
+from patronscope.operators.stats import quantiles_from_frequencies
 from patronscope.operators.topk import top_k_per_group
 
 PLAIN_NUMBER = r"^[0-9]*\.?[0-9]*$"
@@ -112,7 +112,8 @@ def _chunks(items, size):
 
 
 def frequency_stats(vf: DataFrame, keys: list[str], ts_keys: Column | None = None, parse_keys: Column | None = None,
-                    sample_k: int = 5, mode_k: int = 5, salt_buckets: int = 64, cache: bool = False) -> tuple[DataFrame, DataFrame]:
+                    sample_k: int = 5, mode_k: int = 5, salt_buckets: int = 64, cache: bool = False,
+                    median_in_aggregate: bool = True) -> tuple[DataFrame, DataFrame]:
     """Per-key statistics from a value-frequency table ``vf(keys..., v, n)``.
 
     ``v`` is the exact value key as text (timestamps as epoch microseconds
@@ -152,7 +153,7 @@ def frequency_stats(vf: DataFrame, keys: list[str], ts_keys: Column | None = Non
         F.min("x").alias("min_parsed"),
         F.max("x").alias("max_parsed"),
         (F.sum(F.col("x") * n) / F.sum(F.when(has_x, n))).alias("mean_parsed"),
-        F.percentile(F.col("x"), F.lit(0.5), F.when(has_x, n).otherwise(F.lit(0))).alias("median_parsed"),
+        (F.percentile(F.col("x"), F.lit(0.5), F.when(has_x, n).otherwise(F.lit(0))) if median_in_aggregate else F.lit(None).cast("double")).alias("median_parsed"),
         F.coalesce(F.sum(F.when(F.col("_id"), n)), F.lit(0)).alias("id_match_count"),
         F.coalesce(F.sum(F.when(F.col("_date"), n)), F.lit(0)).alias("date_count"),
         F.sum(F.char_length(t) * n).alias("length_sum"),
@@ -222,10 +223,20 @@ def column_stats(df: DataFrame, dataset: str, sample_k: int = 5, mode_k: int = 5
     vf = long_text.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
     is_ts = F.col("column_name").isin(ts_cols) if ts_cols else F.lit(False)
     may_parse = F.col("column_name").isin(parse_cols) if parse_cols else F.lit(False)
-    per_col, flagged = frequency_stats(vf, ["column_name"], is_ts, may_parse, sample_k, mode_k, salt_buckets, cache=True)
+    per_col, flagged = frequency_stats(
+        vf, ["column_name"], is_ts, may_parse, sample_k, mode_k, salt_buckets, cache=True, median_in_aggregate=False
+    )
     try:
         n_rows = df.count()
         collected = {r["column_name"]: r.asDict() for r in per_col.collect()}
+        # medians: exact over the value frequencies while a column's distinct count is bounded
+        numeric = {c: s["unique_count"] for c, s in collected.items() if s.get("numeric_count")}
+        if numeric:
+            freq = flagged.where(F.col("x").isNotNull() & F.col("column_name").isin(list(numeric))).select(
+                F.col("column_name").alias("measure"), "x", "n"
+            )
+            for c, q in quantiles_from_frequencies(freq, [0.5], numeric).items():
+                collected[c]["median_parsed"] = q[0]
     finally:
         flagged.unpersist()
 

@@ -53,3 +53,30 @@ def quintile_from_rank(rank: Column, n: Column, descending: bool = False) -> Col
     pos = (n - rank) if descending else (rank - F.lit(1))
     binned = F.greatest(F.lit(1), F.ceil(pos * F.lit(5) / (n - F.lit(1))))
     return F.when(n <= 1, F.lit(1)).otherwise(binned).cast("int")
+
+
+def global_cumsum(df: DataFrame, order_cols: Sequence[Column], weight: str, out_col: str = "cum_before", num_partitions: int | None = None) -> DataFrame:
+    """Sum of ``weight`` over all rows strictly before each row in a total order.
+
+    Same layout as :func:`global_rank`: range partitions, a checkpointed
+    sorted layout, a running sum inside each partition (balanced by the range
+    split) and broadcast per-partition totals (one row per partition).
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
+    with_id = laid_out.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
+        "_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)
+    )
+    local = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    with_local = with_id.withColumn("_local_before", F.coalesce(F.sum(weight).over(local), F.lit(0)))
+    totals = with_id.groupBy("_part").agg(F.sum(weight).alias("_w"))
+    offsets = totals.select(
+        "_part", F.coalesce(F.sum("_w").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset")
+    )
+    return (
+        with_local.join(F.broadcast(offsets), "_part")
+        .withColumn(out_col, F.col("_offset") + F.col("_local_before"))
+        .drop("_mid", "_part", "_local_before", "_offset")
+    )

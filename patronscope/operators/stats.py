@@ -91,3 +91,26 @@ def multi_quantiles(
         return results
     finally:
         vf.unpersist()
+
+
+def quantiles_from_frequencies(
+    freq: DataFrame, probs: Sequence[float], distinct: dict[str, int], exact_limit: int = EXACT_DISTINCT_LIMIT
+) -> dict[str, list[float | None]]:
+    """Quantiles per measure from a (measure, x, n) frequency table.
+
+    Exact (``percentile`` with frequencies) for measures with at most
+    ``exact_limit`` distinct values, ``percentile_approx`` over the expanded
+    frequencies otherwise.
+    """
+    p = F.array(*[F.lit(float(q)) for q in probs])
+    exact = [m for m, d in distinct.items() if d <= exact_limit]
+    approx = [m for m, d in distinct.items() if d > exact_limit]
+    out: dict[str, list[float | None]] = {}
+    if exact:
+        agg = freq.where(F.col("measure").isin(exact)).groupBy("measure").agg(F.percentile("x", p, F.col("n")).alias("q"))
+        out.update({r["measure"]: list(r["q"]) for r in agg.collect()})
+    if approx:
+        expanded = freq.where(F.col("measure").isin(approx)).select("measure", "x", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
+        agg = expanded.groupBy("measure").agg(F.percentile_approx("x", p, APPROX_ACCURACY).alias("q"))
+        out.update({r["measure"]: [float(v) if v is not None else None for v in r["q"]] for r in agg.collect()})
+    return out

@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType
 from patronscope.functions import vocab
 from patronscope.functions.numbers import numeric_value
 from patronscope.functions.text import as_text, normalise_nulls
+from patronscope.operators.ranking import global_cumsum
 from patronscope.operators.stats import long_values, quantiles_by_measure
 from patronscope.operators.topk import top_k_per_group
 from patronscope.plans import inputs
@@ -108,7 +109,10 @@ def outlier_warning(spark: SparkSession, base_dir: str) -> DataFrame:
     return outliers(cur, numeric_columns(cur))
 
 
-def spearman(df: DataFrame, cols: list[str]) -> DataFrame:
+RANK_WINDOW_LIMIT = 1_000_000  # distinct values per column pair ranked inside one task
+
+
+def spearman(df: DataFrame, cols: list[str], window_limit: int = RANK_WINDOW_LIMIT) -> DataFrame:
     """Spearman rho for every ordered column pair over rows where both are present.
 
     Rows are exploded to (pair, x, y) only for pairs with both values, then
@@ -131,15 +135,24 @@ def spearman(df: DataFrame, cols: list[str]) -> DataFrame:
     co = long.groupBy("a", "b", "x", "y").agg(F.count(F.lit(1)).alias("w")).cache()
     try:
         def ranks(side: str) -> DataFrame:
+            # average rank of each distinct value within its pair: weighted count of smaller
+            # values plus (k + 1) / 2. Small value sets use a window per pair; large ones a
+            # distributed cumulative sum, so no task sorts an unbounded set of values.
             freq = co.groupBy("a", "b", side).agg(F.sum("w").alias("k"))
-            # one window per (pair, side) over the distinct values of that column only
-            w = Window.partitionBy("a", "b").orderBy(side).rowsBetween(Window.unboundedPreceding, -1)
-            before = F.coalesce(F.sum("k").over(w), F.lit(0))
-            return freq.select("a", "b", side, (before + (F.col("k") + 1) / 2.0).alias(f"r{side}"))
+            widest = freq.groupBy("a", "b").agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).collect()[0][0] or 0
+            if widest <= window_limit:
+                w = Window.partitionBy("a", "b").orderBy(side).rowsBetween(Window.unboundedPreceding, -1)
+                return freq.select("a", "b", side, (F.coalesce(F.sum("k").over(w), F.lit(0)) + (F.col("k") + 1) / 2.0).alias(f"r{side}"))
+            cum = global_cumsum(freq, [F.col("a"), F.col("b"), F.col(side)], "k")
+            start = cum.groupBy("a", "b").agg(F.min("cum_before").alias("_start"))
+            return cum.join(F.broadcast(start), ["a", "b"]).select(
+                "a", "b", side, (F.col("cum_before") - F.col("_start") + (F.col("k") + 1) / 2.0).alias(f"r{side}")
+            )
 
         ranked = co.join(ranks("x"), ["a", "b", "x"]).join(ranks("y"), ["a", "b", "y"])
-        n = F.sum("w").over(Window.partitionBy("a", "b"))
-        centred = ranked.select("a", "b", "w", n.alias("n"), "rx", "ry").select(
+        # one row per pair: the pair sizes are a tiny broadcast table
+        sizes = co.groupBy("a", "b").agg(F.sum("w").alias("n"))
+        centred = ranked.join(F.broadcast(sizes), ["a", "b"]).select("a", "b", "w", "n", "rx", "ry").select(
             "a", "b", "w", "n", (F.col("rx") - (F.col("n") + 1) / 2.0).alias("dx"), (F.col("ry") - (F.col("n") + 1) / 2.0).alias("dy")
         )
         sums = centred.groupBy("a", "b").agg(

@@ -112,3 +112,28 @@ def test_version_merge_is_idempotent_and_order_free(spark):
     assert state(ab) == state(ba) == state(again)
     got = {r["id"]: (r["v"], r["n_versions"]) for r in current_rows(ab, "id").collect()}
     assert got == {"c1": ("z", 2), "c2": ("y", 1), "c3": ("w", 1)}
+
+
+def test_spearman_matches_pairwise_pandas(spark):
+    from patronscope.plans.explore import spearman
+
+    rnd = np.random.default_rng(5)
+    n = 400
+    a = rnd.integers(0, 6, n).astype(float)
+    b = a * 2 + rnd.integers(0, 3, n)
+    c = rnd.normal(size=n)
+    d = np.full(n, 3.0)
+    frame = pd.DataFrame({"a": a, "b": b, "c": c, "d": d})
+    frame.loc[rnd.choice(n, 60, replace=False), "b"] = np.nan
+    frame.loc[rnd.choice(n, 40, replace=False), "c"] = np.nan
+    rows = [tuple(None if pd.isna(v) else float(v) for v in r) for r in frame.itertuples(index=False)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    got = {(r["column_a"], r["column_b"]): r["rho"] for r in spearman(df, ["a", "b", "c", "d"]).collect()}
+    distributed = {(r["column_a"], r["column_b"]): r["rho"] for r in spearman(df, ["a", "b", "c", "d"], window_limit=0).collect()}
+    assert got == distributed
+    for x in "abcd":
+        for y in "abcd":
+            both = frame[list(dict.fromkeys([x, y]))].dropna()
+            rx, ry = both[x].rank(method="average"), both[y].rank(method="average")
+            want = None if rx.std() == 0 or ry.std() == 0 or len(both) < 2 else round(float(np.corrcoef(rx, ry)[0, 1]), 2)
+            assert got[(x, y)] == (pytest.approx(want, abs=0.0051) if want is not None else None), (x, y)
