@@ -81,5 +81,6 @@ def customer_360(profiles_current: DataFrame, touches: DataFrame, campaigns: Dat
 
 
 def customer_360_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Analysis-ready behaviour row per current customer (profile + activity + campaign cost)."""
-    return customer_360(inputs.current_profiles(spark, base_dir), inputs.touches(spark, base_dir), inputs.campaigns(spark, base_dir))
+    """Analysis-ready behaviour row per current customer (profile + activity + campaign cost); stored."""
+    table = customer_360(inputs.current_profiles(spark, base_dir), inputs.touches(spark, base_dir), inputs.campaigns(spark, base_dir))
+    return inputs.publish(table, "customer_behaviour")

@@ -159,9 +159,13 @@ def merge_overrides(catalog: DataFrame, overrides: DataFrame) -> tuple[DataFrame
 
 
 def catalog_override_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Confirmed catalogue: user role/polarity edits over the suggestions, latest edit winning."""
-    confirmed, _ = merge_overrides(warehouse_catalog(spark, base_dir), inputs.overrides(spark, base_dir))
-    return confirmed.select("dataset", "column_name", "role_override", "polarity_override", "role", "polarity")
+    """Confirmed catalogue: user role/polarity edits over the suggestions, latest edit winning.
+
+    Stores the confirmed catalogue with the unmatched edits as a side output.
+    """
+    confirmed, unmatched = merge_overrides(warehouse_catalog(spark, base_dir), inputs.overrides(spark, base_dir))
+    table = confirmed.select("dataset", "column_name", "role_override", "polarity_override", "role", "polarity")
+    return inputs.publish_with_side(table, unmatched, "confirmed_catalog", "unmatched_edits")
 
 
 @dataclass(frozen=True)

@@ -53,8 +53,8 @@ def coverage(mapping: DataFrame) -> DataFrame:
 
 
 def coverage_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How well each customer-profile pillar is covered per dataset."""
-    return coverage(effective(spark, base_dir))
+    """How well each customer-profile pillar is covered per dataset; stored."""
+    return inputs.publish(coverage(effective(spark, base_dir)), "coverage_matrix")
 
 
 def profile_mode(spark: SparkSession, base_dir: str) -> DataFrame:

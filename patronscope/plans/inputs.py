@@ -114,3 +114,21 @@ def artifact(spark: SparkSession, base_dir: str, tables: list[str], name: str, b
     if known:
         _ARTIFACTS[key] = path
     return path
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Write a job's result table under the shared folder and return the stored table."""
+    from patronscope.session import scratch_path
+    from patronscope.sources.tables import write_table
+
+    return write_table(df, scratch_path(df.sparkSession, name))
+
+
+def publish_with_side(df: DataFrame, side: DataFrame, name: str, side_name: str) -> DataFrame:
+    """Write a result and its side output next to each other; return the stored result."""
+    from patronscope.session import scratch_path
+    from patronscope.sources.tables import write_table
+
+    folder = scratch_path(df.sparkSession, name)
+    write_table(side, f"{folder}/{side_name}")
+    return write_table(df, f"{folder}/{name}")

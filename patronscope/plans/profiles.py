@@ -82,9 +82,9 @@ def logical_type_inference(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole per-column profile table of the customer export."""
+    """The whole per-column profile table of the customer export; stored."""
     p = shopper_profile(spark, base_dir)
-    return p.select(
+    return inputs.publish(p.select(
         "dataset",
         "column_name",
         F.round(F.when(F.col("n_rows") > 0, F.col("n_null") / F.col("n_rows")).otherwise(F.lit(0.0)), 4).alias("null_rate"),
@@ -103,7 +103,7 @@ def field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         "datetime_like",
         "avg_string_length",
         "logical_type",
-    )
+    ), "field_profile")
 
 
 # Identifier columns checked by the identity report, per table.

@@ -219,8 +219,14 @@ def quality_issues(nn: DataFrame, prof: DataFrame, candidates: dict[str, list[st
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All data-quality findings of the customer export in one issue list."""
+    """All data-quality findings of the customer export in one issue list.
+
+    The list is written next to the cleaned table (``cleaned/`` and
+    ``quality/`` in one folder).
+    """
+    from patronscope.operators.cleaning import clean
     from patronscope.plans.detect import shopper_rule_candidates
 
     prof = shopper_profile(spark, base_dir).cache()
-    return quality_issues(_profiles_nn(spark, base_dir), prof, shopper_rule_candidates(spark, base_dir))
+    issues = quality_issues(_profiles_nn(spark, base_dir), prof, shopper_rule_candidates(spark, base_dir))
+    return inputs.publish_with_side(issues, clean(inputs.profiles(spark, base_dir)).table, "quality", "cleaned")

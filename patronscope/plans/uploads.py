@@ -44,11 +44,14 @@ def profile_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def upload_field_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per uploaded file column: shape, null and distinct counts, suggested type, role and polarity."""
+    """Per uploaded file column: shape, null and distinct counts, suggested type, role and polarity.
+
+    Stores the catalogue with the rejected (undecodable) files as a side output.
+    """
     cells = upload_cells_frame(spark, base_dir)
     prof = profile_cells(cells, ["file_id", "column_ordinal"])
     datasets = upload_files(spark, base_dir).select("file_id", "dataset")
-    return prof.join(datasets, "file_id").select(
+    table = prof.join(datasets, "file_id").select(
         "file_id",
         "dataset",
         "column_ordinal",
@@ -61,6 +64,7 @@ def upload_field_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
         "role_confidence",
         F.col("suggested_polarity").alias("polarity"),
     )
+    return inputs.publish_with_side(table, rejected_uploads(spark, base_dir), "upload_catalog", "rejected_files")
 
 
 def upload_dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:

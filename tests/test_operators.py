@@ -137,3 +137,25 @@ def test_spearman_matches_pairwise_pandas(spark):
             rx, ry = both[x].rank(method="average"), both[y].rank(method="average")
             want = None if rx.std() == 0 or ry.std() == 0 or len(both) < 2 else round(float(np.corrcoef(rx, ry)[0, 1]), 2)
             assert got[(x, y)] == (pytest.approx(want, abs=0.0051) if want is not None else None), (x, y)
+
+
+def test_master_upsert_is_idempotent(spark, tmp_path):
+    import datetime as dt
+
+    from patronscope.plans.customers import upsert_master
+
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 3, 1)
+    first = spark.createDataFrame([("c1", "x", t1), ("c1", "x", t1), ("c2", "y", t1)], "id string, v string, updated_at timestamp")
+    later = spark.createDataFrame([("c1", "z", t2)], "id string, v string, updated_at timestamp")
+    master = str(tmp_path / "master")
+
+    def state(h):
+        return sorted(tuple(r) for r in current_rows(h, "id").collect())
+
+    once = state(upsert_master(spark, master, first))
+    twice = state(upsert_master(spark, master, first))
+    assert once == twice
+    merged = state(upsert_master(spark, master, later))
+    replay = state(upsert_master(spark, master, first))
+    assert merged == replay
+    assert dict((r[0], (r[1], r[3])) for r in merged) == {"c1": ("z", 2), "c2": ("y", 1)}
