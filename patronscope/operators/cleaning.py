@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType, StringType, TimestampNTZType, Timesta
 
 from patronscope.functions.numbers import parse_number
 from patronscope.functions.text import normalise_nulls
-from patronscope.operators.stats import long_values, quantiles_by_measure
+from patronscope.operators.stats import long_values, multi_quantiles
 
 COERCE_THRESHOLD = 0.8
 
@@ -74,40 +74,53 @@ class CleaningResult:
 
 
 def clean(df: DataFrame) -> CleaningResult:
-    """Null markers -> nulls, drop empty rows/columns and duplicates, coerce, rescale, impute."""
-    rows_before = df.count()
+    """Null markers -> nulls, drop empty rows/columns and duplicates, coerce, rescale, impute.
+
+    Decisions take three passes: per-column value counts (which also give the
+    all-null rows and columns), parse rates over the distinct rows (which also
+    count them), and one frequency table answering both the rescaling
+    quantiles and the medians.
+    """
     columns_before = len(df.columns)
     nn = normalise_nulls(df)
-    no_empty_rows = drop_all_null_rows(nn)
-    empty_cols = all_null_columns(no_empty_rows)
-    kept = no_empty_rows.drop(*empty_cols)
-    deduped = kept.dropDuplicates()
-    n_with_dups = kept.count()
-    n_distinct = deduped.count()
-    rates = parse_rates(deduped)
-    coerced = sorted(c for c, r in rates.items() if r >= COERCE_THRESHOLD)
+    all_null_row = F.lit(True)
+    for c in nn.columns:
+        all_null_row = all_null_row & _c(c).isNull()
+    counts = nn.agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(all_null_row).alias("_empty"),
+        *[F.count(_c(c)).alias(f"c{i}") for i, c in enumerate(nn.columns)],
+    ).collect()[0]
+    rows_before = counts["_rows"]
+    empty_cols = [c for i, c in enumerate(nn.columns) if counts[f"c{i}"] == 0]
+    n_with_dups = rows_before - counts["_empty"]
+    deduped = drop_all_null_rows(nn).drop(*empty_cols).dropDuplicates()
+
+    strings = [f.name for f in deduped.schema.fields if isinstance(f.dataType, StringType)]
+    r = deduped.agg(F.count(F.lit(1)).alias("_n"), *[F.count(parse_number(_c(c))).alias(f"p{i}") for i, c in enumerate(strings)]).collect()[0]
+    n_distinct = r["_n"]
+    rates = {c: (r[f"p{i}"] / n_distinct if n_distinct else 0.0) for i, c in enumerate(strings)}
+    coerced = sorted(c for c, rate in rates.items() if rate >= COERCE_THRESHOLD)
     parsed = deduped.select(*[parse_number(_c(c)).alias(c) if c in coerced else _c(c) for c in deduped.columns])
 
-    rescale_rows = []
-    candidates = rate_candidates(parsed)
-    scaled = parsed
-    if candidates:
-        qs = quantiles_by_measure(long_values(parsed, candidates), [0.75])
-        maxes = parsed.agg(*[F.max(_c(c)).alias(c) for c in candidates]).collect()[0]
-        to_scale = []
-        for c in candidates:
-            q75 = qs.get(c, [None])[0]
-            mx = maxes[c]
-            flag = q75 is not None and mx is not None and q75 > 1 and mx <= 100
-            rescale_rows.append((c, q75, None if mx is None else float(mx), flag))
-            if flag:
-                to_scale.append(c)
-        scaled = parsed.select(*[(_c(c) / F.lit(100.0)).alias(c) if c in to_scale else _c(c) for c in parsed.columns])
-
-    numeric = [f.name for f in scaled.schema.fields if isinstance(f.dataType, NumericType)]
-    medians = {}
+    numeric = [f.name for f in parsed.schema.fields if isinstance(f.dataType, NumericType)]
+    candidates = [c for c in rate_candidates(parsed)]
+    medians_raw: dict[str, float | None] = {}
+    bounds: dict[str, list] = {}
     if numeric:
-        medians = {c: q[0] for c, q in quantiles_by_measure(long_values(scaled, numeric), [0.5]).items()}
+        med_q, rate_q = multi_quantiles(long_values(parsed, numeric), [([0.5], None), ([0.75, 1.0], None)])
+        medians_raw = {c: q[0] for c, q in med_q.items()}
+        bounds = {c: rate_q[c] for c in candidates if c in rate_q}
+    rescale_rows = []
+    to_scale = []
+    for c in candidates:
+        q75, mx = bounds.get(c, [None, None])
+        flag = q75 is not None and mx is not None and q75 > 1 and mx <= 100
+        rescale_rows.append((c, q75, mx, flag))
+        if flag:
+            to_scale.append(c)
+    scaled = parsed.select(*[(_c(c) / F.lit(100.0)).alias(c) if c in to_scale else _c(c) for c in parsed.columns])
+    # dividing by 100 is linear, so the median of a rescaled column is its median / 100
+    medians = {c: (m / 100.0 if (m is not None and c in to_scale) else m) for c, m in medians_raw.items()}
     fills = []
     for f in scaled.schema.fields:
         c = f.name
@@ -132,5 +145,3 @@ def clean(df: DataFrame) -> CleaningResult:
         rescale=rescale_rows,
         medians=medians,
     )
-
-
