@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.operators.stats import long_values
+from patronscope.operators.stats import long_values, quantiles_from_frequencies
 
 
 @dataclass(frozen=True)
@@ -56,15 +56,18 @@ def scaling_params(values: DataFrame, measures: Sequence[str]) -> dict[str, Scal
 
 
 def _weighted_quantiles(vf: DataFrame, probs: Sequence[float], fill: dict[str, float] | None = None) -> dict[str, list[float]]:
-    """Exact quantiles per measure from a (measure, x, n) frequency table; nulls take ``fill``."""
+    """Quantiles per measure from a (measure, x, n) frequency table; nulls take ``fill``.
+
+    Exact while a measure has a bounded number of distinct values, approximate beyond.
+    """
     spark = vf.sparkSession
     table = vf
     if fill:
         fill_df = spark.createDataFrame(list(fill.items()), "measure string, fill_x double")
         table = vf.join(F.broadcast(fill_df), "measure", "left").select("measure", F.coalesce("x", "fill_x").alias("x"), "n")
-    p = F.array(*[F.lit(float(q)) for q in probs])
-    agg = table.where(F.col("x").isNotNull()).groupBy("measure").agg(F.percentile("x", p, F.col("n")).alias("q"))
-    return {r["measure"]: list(r["q"]) for r in agg.collect()}
+    table = table.where(F.col("x").isNotNull())
+    distinct = {r["measure"]: r["d"] for r in vf.where(F.col("x").isNotNull()).groupBy("measure").agg(F.count(F.lit(1)).alias("d")).collect()}
+    return quantiles_from_frequencies(table, probs, distinct)
 
 
 def raw_scaled(x: Column, p: Scaling) -> Column:
