@@ -88,32 +88,58 @@ def negative_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return _negative(_profiles_nn(spark, base_dir))
 
 
-def _negative(nn: DataFrame) -> DataFrame:
-    spark = nn.sparkSession
-    cols = [c for c in nn.columns if any(w in c.lower() for w in NEGATIVE_WORDS)]
-    if not cols:
-        return spark.createDataFrame([], "column_name string, n_negative long, has_negative boolean")
-    r = nn.agg(*[F.count_if(_noscale(nn, c) < 0).alias(f"c{i}") for i, c in enumerate(cols)]).collect()[0]
-    return spark.createDataFrame([(c, r[f"c{i}"], r[f"c{i}"] > 0) for i, c in enumerate(cols)], "column_name string, n_negative long, has_negative boolean")
+NEGATIVE_SCHEMA = "column_name string, n_negative long, has_negative boolean"
+MIXED_SCHEMA = "column_name string, n_fraction long, n_above_one long, mixed boolean"
+AGE_SCHEMA = "column_name string, n_below_zero long, n_above_120 long, issue boolean"
 
 
-def mixed_percent_scale(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rate columns mixing 0-1 fractions with 0-100 percentages."""
-    return _mixed(_profiles_nn(spark, base_dir))
+def _negative_check(nn: DataFrame):
+    """(aggregate columns, row builder) counting negative values in money and count columns."""
+    cols = [c for c in nn.columns if any(w in c.lower() for w in NEGATIVE_WORDS)]
+    aggs = [F.count_if(_noscale(nn, c) < 0).alias(f"neg{i}") for i, c in enumerate(cols)]
+    return aggs, lambda r: [(c, r[f"neg{i}"], r[f"neg{i}"] > 0) for i, c in enumerate(cols)]
 
 
-def _mixed(nn: DataFrame) -> DataFrame:
-    spark = nn.sparkSession
+def _mixed_check(nn: DataFrame):
+    """(aggregate columns, row builder) counting 0-1 fractions and values above 1 in rate columns."""
     cols = [c for c in nn.columns if any(w in c.lower() for w in RATE_WORDS)]
-    if not cols:
-        return spark.createDataFrame([], "column_name string, n_fraction long, n_above_one long, mixed boolean")
     aggs = []
     for i, c in enumerate(cols):
         v = _noscale(nn, c)
-        aggs += [F.count_if((v >= 0) & (v <= 1)).alias(f"f{i}"), F.count_if(v > 1).alias(f"a{i}")]
+        aggs += [F.count_if((v >= 0) & (v <= 1)).alias(f"mf{i}"), F.count_if(v > 1).alias(f"ma{i}")]
+    return aggs, lambda r: [(c, r[f"mf{i}"], r[f"ma{i}"], r[f"mf{i}"] > 0 and r[f"ma{i}"] > 0) for i, c in enumerate(cols)]
+
+
+def _ages_check(nn: DataFrame):
+    """(aggregate columns, row builder) counting ages below 0 and above 120."""
+    cols = [c for c in nn.columns if "age" in name_tokens(c)]
+    aggs = []
+    for i, c in enumerate(cols):
+        v = _noscale(nn, c)
+        aggs += [F.count_if(v < 0).alias(f"ab{i}"), F.count_if(v > 120).alias(f"aa{i}")]
+    return aggs, lambda r: [(c, r[f"ab{i}"], r[f"aa{i}"], (r[f"ab{i}"] + r[f"aa{i}"]) > 0) for i, c in enumerate(cols)]
+
+
+def _run_checks(nn: DataFrame, checks) -> list[list[tuple]]:
+    """Evaluate several count-only checks in one pass over the table."""
+    aggs = [a for check_aggs, _rows in checks for a in check_aggs]
+    if not aggs:
+        return [[] for _ in checks]
     r = nn.agg(*aggs).collect()[0]
-    rows = [(c, r[f"f{i}"], r[f"a{i}"], r[f"f{i}"] > 0 and r[f"a{i}"] > 0) for i, c in enumerate(cols)]
-    return spark.createDataFrame(rows, "column_name string, n_fraction long, n_above_one long, mixed boolean")
+    return [rows(r) for _aggs, rows in checks]
+
+
+def _negative(nn: DataFrame) -> DataFrame:
+    return nn.sparkSession.createDataFrame(_run_checks(nn, [_negative_check(nn)])[0], NEGATIVE_SCHEMA)
+
+
+def mixed_percent_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rate columns mixing 0-1 fractions with 0-100 percentages."""
+    return _mixed(_profiles_nn(spark, base_dir))
+
+
+def _mixed(nn: DataFrame) -> DataFrame:
+    return nn.sparkSession.createDataFrame(_run_checks(nn, [_mixed_check(nn)])[0], MIXED_SCHEMA)
 
 
 def impossible_age(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,17 +148,7 @@ def impossible_age(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _ages(nn: DataFrame) -> DataFrame:
-    spark = nn.sparkSession
-    cols = [c for c in nn.columns if "age" in name_tokens(c)]
-    if not cols:
-        return spark.createDataFrame([], "column_name string, n_below_zero long, n_above_120 long, issue boolean")
-    aggs = []
-    for i, c in enumerate(cols):
-        v = _noscale(nn, c)
-        aggs += [F.count_if(v < 0).alias(f"b{i}"), F.count_if(v > 120).alias(f"a{i}")]
-    r = nn.agg(*aggs).collect()[0]
-    rows = [(c, r[f"b{i}"], r[f"a{i}"], (r[f"b{i}"] + r[f"a{i}"]) > 0) for i, c in enumerate(cols)]
-    return spark.createDataFrame(rows, "column_name string, n_below_zero long, n_above_120 long, issue boolean")
+    return nn.sparkSession.createDataFrame(_run_checks(nn, [_ages_check(nn)])[0], AGE_SCHEMA)
 
 
 def datetime_issue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,14 +165,8 @@ def _pairs(a: list[str], b: list[str]) -> list[tuple[str, str]]:
     return [(x, y) for x in a for y in b if x != y]
 
 
-def business_rules(nn: DataFrame, candidates: dict[str, list[str]] | None = None) -> list[tuple[str, str, str | None, int]]:
-    """Rows breaking each business rule, per candidate column (pair); rules without breaks left out.
-
-    ``candidates`` maps rule inputs (frequency, monetary, session, clicks,
-    cart_abandon, age, spend, returns, orders) to columns, as found by
-    :func:`patronscope.plans.detect.rule_candidates`. Values are read without
-    percent scaling; a null operand never breaks a rule.
-    """
+def _rules_check(nn: DataFrame, candidates: dict[str, list[str]] | None = None):
+    """(aggregate columns, row builder) for the business rules over candidate columns."""
     from patronscope.plans.detect import rule_candidates
 
     cand = candidates if candidates is not None else rule_candidates(nn.columns, [])
@@ -176,14 +186,26 @@ def business_rules(nn: DataFrame, candidates: dict[str, list[str]] | None = None
         checks.append(("negative_spend", c, None, v[c] < 0, None))
     for r_, o in _pairs(cand.get("returns", []), cand.get("orders", [])):
         checks.append(("returns_gt_orders", r_, o, v[r_] > v[o], (v[r_] > 0) & (v[o] >= 0)))
-    if not checks:
-        return []
     aggs = []
     for i, (_r, _c, _o, cond, gate) in enumerate(checks):
-        aggs.append(F.count_if(cond).alias(f"c{i}"))
-        aggs.append(F.count_if(gate).alias(f"g{i}") if gate is not None else F.lit(1).alias(f"g{i}"))
-    r = nn.agg(*aggs).collect()[0]
-    return [(rule, c, o, r[f"c{i}"]) for i, (rule, c, o, _cond, _g) in enumerate(checks) if r[f"g{i}"] > 0 and r[f"c{i}"] > 0]
+        aggs.append(F.count_if(cond).alias(f"br{i}"))
+        aggs.append(F.count_if(gate).alias(f"bg{i}") if gate is not None else F.lit(1).alias(f"bg{i}"))
+
+    def rows(r):
+        return [(rule, c, o, r[f"br{i}"]) for i, (rule, c, o, _cond, _g) in enumerate(checks) if r[f"bg{i}"] > 0 and r[f"br{i}"] > 0]
+
+    return aggs, rows
+
+
+def business_rules(nn: DataFrame, candidates: dict[str, list[str]] | None = None) -> list[tuple[str, str, str | None, int]]:
+    """Rows breaking each business rule, per candidate column (pair); rules without breaks left out.
+
+    ``candidates`` maps rule inputs (frequency, monetary, session, clicks,
+    cart_abandon, age, spend, returns, orders) to columns, as found by
+    :func:`patronscope.plans.detect.rule_candidates`. Values are read without
+    percent scaling; a null operand never breaks a rule.
+    """
+    return _run_checks(nn, [_rules_check(nn, candidates)])[0]
 
 
 def business_rule_checks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,16 +227,16 @@ def quality_issues(nn: DataFrame, prof: DataFrame, candidates: dict[str, list[st
         parts.append((r["kind"], r["column_name"], None, None))
     for r in _high_cardinality(prof).collect():
         parts.append(("high_cardinality", r["column_name"], None, r["unique_count"]))
-    for r in _negative(nn).where("has_negative").collect():
-        parts.append(("negative_values", r["column_name"], None, r["n_negative"]))
-    for r in _mixed(nn).where("mixed").collect():
-        parts.append(("mixed_percent_scale", r["column_name"], None, r["n_above_one"]))
-    for r in _ages(nn).where("issue").collect():
-        parts.append(("impossible_age", r["column_name"], None, r["n_below_zero"] + r["n_above_120"]))
+    # the four count-only checks share one pass over the table
+    negative, mixed, ages, rules = _run_checks(
+        nn, [_negative_check(nn), _mixed_check(nn), _ages_check(nn), _rules_check(nn, candidates)]
+    )
+    parts += [("negative_values", c, None, n) for c, n, has in negative if has]
+    parts += [("mixed_percent_scale", c, None, above) for c, _frac, above, is_mixed in mixed if is_mixed]
+    parts += [("impossible_age", c, None, below + above) for c, below, above, issue in ages if issue]
     for r in _datetime_issue(prof).collect():
         parts.append(("datetime_issue", r["column_name"], None, None))
-    for rule, col, other, n in business_rules(nn, candidates):
-        parts.append((rule, col, other, n))
+    parts += list(rules)
     return spark.createDataFrame(parts, schema)
 
 
