@@ -73,7 +73,7 @@ def top_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 10 values of up to 20 low-cardinality columns (at most 30 distinct values)."""
     cur = normalise_nulls(inputs.current_profiles(spark, base_dir))
     texts = cur.select(*[as_text(F.col(f"`{c}`"), cur.schema[c].dataType).alias(c) for c in cur.columns])
-    vf = texts.unpivot([], cur.columns, "column_name", "value").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).cache()
+    vf = texts.unpivot([], cur.columns, "column_name", "value").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     distinct = {r["column_name"]: r["d"] for r in vf.groupBy("column_name").agg(F.count("value").alias("d")).collect()}
     chosen = [c for c in cur.columns if distinct.get(c, 0) <= 30][:20]
     top = top_k_per_group(vf.where(F.col("column_name").isin(chosen)), ["column_name"], [F.col("n").desc(), F.col("value").asc_nulls_last()], 10)

@@ -249,6 +249,6 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     from patronscope.operators.cleaning import clean
     from patronscope.plans.detect import shopper_rule_candidates
 
-    prof = shopper_profile(spark, base_dir).cache()
+    prof = shopper_profile(spark, base_dir)
     issues = quality_issues(_profiles_nn(spark, base_dir), prof, shopper_rule_candidates(spark, base_dir))
     return inputs.publish_with_side(issues, clean(inputs.profiles(spark, base_dir)).table, "quality", "cleaned")
