@@ -12,6 +12,7 @@ from patronscope.plans.coverage import availability, coverage, mode_of
 
 @pytest.fixture(scope="module")
 def types_catalog(spark):
+    # customers, e-mail addresses and feedback below are made up for the test
     rows = [
         ("C001", 120.5, "gold", 1, "2024-01-05", "Delivery was late and support never answered my emails at all.", "10%", 80, "a@example.com"),
         ("C002", 80.0, "silver", 0, "2024-02-11", "Great prices, friendly staff and quick checkout; will come back again.", "12%", 65, "b@example.com"),
@@ -45,6 +46,7 @@ def test_sensitivity_flags(types_catalog):
 
 @pytest.fixture(scope="module")
 def roles_catalog(spark):
+    # made-up customer measures for the test
     rows = [
         (250, 4, 12, 0.31, 0, "Gold", "25-34", "Leeds", "high", "51-250", "economic buyer"),
         (90, 1, 80, 0.12, 2, "Silver", "35-44", "York", "low", "11-50", "influencer"),
