@@ -6,10 +6,12 @@ operator to a whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronscope.llm import exact_dedup, language, simhash
+from patronscope.llm import decontamination, exact_dedup, language, pieces, simhash
 from patronscope.sources.tables import read_table
 
 
@@ -34,3 +36,30 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     model = language.train(docs.where(~held_out(4)))
     return docs.select("doc_id", held_out(4).alias("held_out"), language.predict(docs, model).alias("found")).select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages, and from which items."""
+    docs = read_table(spark, base_dir, "documents")
+    found = docs.select("doc_id", decontamination.benchmark_hits(docs, read_table(spark, base_dir, "benchmark")).alias("hits"))
+    return found.select(
+        "doc_id",
+        "hits.n_words",
+        "hits.n_hit",
+        F.size("hits.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),
+        decontamination.contaminated().alias("contaminated"),
+    )
+
+
+def document_pieces(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document as vocabulary pieces, with the two next best segmentations and a check that decoding restores it.
+
+    ``model_path`` defaults to the 32,000-piece vocabulary in the folder that
+    ``TOKENIZER_DIR`` names.
+    """
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, base_dir, "documents")
+    coded = docs.select("doc_id", "text", pieces.encode(docs, model_path).alias("coded")).select("doc_id", "text", "coded.*")
+    restored = pieces.decode(docs, model_path, "piece_ids").eqNullSafe(F.col("text"))
+    return coded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "score", "alternatives", restored.alias("restored"))
