@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronscope.llm import decontamination, exact_dedup, language, pieces, simhash
+from patronscope.llm import decontamination, exact_dedup, language, pieces, quality, secret_scan, simhash, urls
 from patronscope.sources.tables import read_table
 
 
@@ -63,3 +63,40 @@ def document_pieces(spark: SparkSession, base_dir: str, model_path: str | None =
     coded = docs.select("doc_id", "text", pieces.encode(docs, model_path).alias("coded")).select("doc_id", "text", "coded.*")
     restored = pieces.decode(docs, model_path, "piece_ids").eqNullSafe(F.col("text"))
     return coded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "score", "alternatives", restored.alias("restored"))
+
+
+#: Which sites the crawl may keep, by host and start of the path.
+SITE_RULES = [
+    urls.Rule("com", "/", "allow"),
+    urls.Rule("example.com", "/en/", "block"),
+    urls.Rule("www.example.com", "/en/", "allow"),
+    urls.Rule("net", "/es/", "block"),
+    urls.Rule("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether to keep every crawled page, by the site rules or else by learned token combinations."""
+    return urls.judge(read_table(spark, base_dir, "pages"), SITE_RULES)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels outside the held-out quarter."""
+    docs = read_table(spark, base_dir, "documents")
+    model = quality.train(docs, read_table(spark, base_dir, "labels").where(~held_out(4)))
+    scored = docs.select("doc_id", held_out(4).alias("held_out"), quality.score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.PASS_SCORE).cast("int"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document: counts by known format, a digest of those, and the spans of all."""
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = read_table(spark, base_dir, "documents").select("doc_id", secret_scan.secret_spans().alias("found"))
+    known = F.filter("found", lambda s: s["kind"] != "novel")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
