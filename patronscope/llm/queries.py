@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronscope.llm import decontamination, exact_dedup, language, pieces, quality, secret_scan, simhash, urls
+from patronscope.llm import decontamination, exact_dedup, language, language_model, pieces, quality, secret_scan, simhash, urls
 from patronscope.sources.tables import read_table
 
 
@@ -100,3 +100,8 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     found = read_table(spark, base_dir, "documents").select("doc_id", secret_scan.secret_spans().alias("found"))
     known = F.filter("found", lambda s: s["kind"] != "novel")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable every document is under a language model of the documents outside the held-out seventh."""
+    return language_model.score_documents(read_table(spark, base_dir, "documents"), held_out(7))
