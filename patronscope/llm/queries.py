@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronscope.llm import decontamination, exact_dedup, language, language_model, pieces, quality, secret_scan, simhash, urls
+from patronscope.llm import decontamination, exact_dedup, language, language_model, line_dedup, pieces, quality, secret_scan, simhash, urls
 from patronscope.sources.tables import read_table
 
 
@@ -105,3 +105,8 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How probable every document is under a language model of the documents outside the held-out seventh."""
     return language_model.score_documents(read_table(spark, base_dir, "documents"), held_out(7))
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which lines of the documents nearly repeat another one, and which occurrence stays."""
+    return line_dedup.line_groups(read_table(spark, base_dir, "documents"))
