@@ -20,8 +20,9 @@ BOM = b"\xef\xbb\xbf"
 DECODED = StructType(
     [StructField("encoding", StringType()), StructField("had_bom", BooleanType()), StructField("text", StringType())]
 )
-# One CSV field: a double-quoted field (quotes doubled inside) or any run without commas.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a double-quoted field (quotes doubled inside) or any run
+# without commas. Possessive repeats keep long quoted fields from deep recursion.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def _decode_one(data: bytes | None) -> tuple[str | None, bool, str | None]:
@@ -52,7 +53,7 @@ def _unquote(field: Column) -> Column:
 
 def parse_fields(line: Column) -> Column:
     """Array of unquoted field texts of one CSV line."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), F.lit(1))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1))
     return F.transform(raw, _unquote)
 
 

@@ -3,18 +3,14 @@ arrival and restarts.
 
 Design:
 
-* The feed is read as a file stream in arrival order. A redelivered event is
-  an identical row arriving again, so de-duplication keys on ``touch_id`` with
-  a watermark on ``received_at`` (arrival time): the dedup state only needs to
-  cover the arrival disorder, not how late an event is relative to its event
-  time, and events that arrive days late still count.
-* Each micro-batch is reduced to algebraic partial aggregates and written to
-  ``partials/batch_id=<id>`` with overwrite, so replaying a batch after a
-  failure rewrites the same folder instead of double counting.
-* The result table is a re-aggregation of all partials (sums, mins, maxes and
-  distinct keys), equal to the aggregate over the whole feed.
-
-Progress (source offsets, dedup state) lives in the checkpoint folder, which
+* Each micro-batch writes the columns that the results need to
+  ``touches/batch_id=<id>`` with overwrite, so replaying a batch after a failure
+  rewrites the same folder instead of counting twice.
+* A redelivered event repeats its ``touch_id``, possibly long after the first
+  delivery. Repeats are therefore removed over all batches when a result is
+  made, not within a time limit, and no row is too late to count.
+
+Progress (the source's offsets) lives in the checkpoint folder, which
 must be on shared storage; a restart resumes from it.
 """
 
@@ -26,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from patronscope.operators.touches import activity_totals, hour_start, touch_type_clean
 
-DEDUP_DELAY = "3 days"  # covers arrival disorder of the feed (observed: hours)
+KEPT = ["touch_id", "customer_id", "touch_type", "amount", "event_time"]
 LATE_LIMIT_MICROS = 14 * 86_400 * 1_000_000
 
 
@@ -43,34 +39,33 @@ def read_feed_stream(spark: SparkSession, path: str, schema, max_files_per_trigg
     return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
 
 
-def _deduplicated(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("touch_type", touch_type_clean()).withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["touch_id"])
+def _start(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Store each batch's touches, without repeats inside the batch."""
 
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df.dropDuplicates(["touch_id"]).write.mode("overwrite").parquet(f"{out_dir}/touches/batch_id={batch_id}")
 
-def _write_partial(partial: DataFrame, out_dir: str, batch_id: int) -> None:
-    partial.write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
+    writer = stream.withColumn("touch_type", touch_type_clean()).select(*KEPT).writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
-def start_hourly_stream(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Hourly event-time counts per touch type; rows more than 14 days late are left out."""
-    lag = F.unix_micros("received_at") - F.unix_micros("event_time")
-    kept = _deduplicated(stream.where(lag <= F.lit(LATE_LIMIT_MICROS)))
+def _touches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every touch once, over all batches."""
+    return spark.read.parquet(f"{out_dir}/touches").dropDuplicates(["touch_id"])
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        partial = df.groupBy(hour_start(F.col("event_time")).alias("window_start"), "touch_type", "customer_id").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")
-        )
-        _write_partial(partial, out_dir, batch_id)
 
-    writer = kept.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def start_hourly_stream(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Touches for the hourly counts; rows more than 14 days late are left out."""
+    lag = F.unix_micros("received_at") - F.unix_micros("event_time")
+    return _start(stream.where(lag <= F.lit(LATE_LIMIT_MICROS)), out_dir, checkpoint, available_now)
 
 
 def hourly_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final hourly table from all partials."""
-    parts = spark.read.parquet(f"{out_dir}/partials")
-    per_customer = parts.groupBy("window_start", "touch_type", "customer_id").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    """Hourly event-time counts per touch type over all batches so far."""
+    per_customer = _touches(spark, out_dir).groupBy(hour_start(F.col("event_time")).alias("window_start"), "touch_type", "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")
+    )
     return per_customer.groupBy("window_start", "touch_type").agg(
         F.sum("n").cast("long").alias("n_touches"),
         F.count("customer_id").cast("long").alias("n_customers"),
@@ -79,30 +74,13 @@ def hourly_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_activity_stream(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per-customer running totals, however late rows arrive."""
-    kept = _deduplicated(stream.where(F.col("customer_id").isNotNull()))
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        _write_partial(activity_totals(df), out_dir, batch_id)
-
-    writer = kept.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    """Touches for the totals per customer, however late rows arrive."""
+    return _start(stream.where(F.col("customer_id").isNotNull()), out_dir, checkpoint, available_now)
 
 
 def activity_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final per-customer totals from all partials (sums, mins and maxes re-aggregate exactly)."""
-    parts = spark.read.parquet(f"{out_dir}/partials")
-    return parts.groupBy("customer_id").agg(
-        F.sum("n_touches").cast("long").alias("n_touches"),
-        F.sum("n_page_views").cast("long").alias("n_page_views"),
-        F.sum("n_clicks").cast("long").alias("n_clicks"),
-        F.sum("n_purchases").cast("long").alias("n_purchases"),
-        F.sum("purchase_amount").alias("purchase_amount"),
-        F.sum("refund_amount").alias("refund_amount"),
-        F.min("first_event_time").alias("first_event_time"),
-        F.max("last_event_time").alias("last_event_time"),
-    )
+    """Totals per customer over all batches so far."""
+    return activity_totals(_touches(spark, out_dir))
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:

@@ -44,7 +44,7 @@ def _batch_totals(df):
 
 def test_activity_stream_survives_restart_and_redelivery(spark, sf_small):
     src = pd.read_parquet(os.path.join(sf_small, "touchpoints.parquet"))
-    src = src.sort_values("received_at", kind="stable")
+    src = src.sort_values("touch_id", kind="stable")  # files hold rows of all days, so some arrive very late
     root = tempfile.mkdtemp(prefix="stream-test-")
     feed = os.path.join(root, "feed")
     os.makedirs(feed)
@@ -70,3 +70,19 @@ def test_activity_stream_survives_restart_and_redelivery(spark, sf_small):
         assert g[0] == w[0] and g[1:5] == w[1:5] and g[7:] == w[7:]
         for a, b in zip(g[5:7], w[5:7]):
             assert (a is None and b is None) or abs(a - b) < 1e-6
+
+
+def test_empty_first_field_and_long_quoted_field(spark):
+    # made-up CSV lines
+    lines = [",a,b", 'x,"say ""hi"", then",', '"' + "long, " * 10_000 + '",end', ""]
+    got = [r[0] for r in spark.createDataFrame([(x,) for x in lines], "line string").select(U.parse_fields(F.col("line"))).collect()]
+    assert got == [["", "a", "b"], ["x", 'say "hi", then', ""], ["long, " * 10_000, "end"], [""]]
+
+
+def test_unfinished_snapshot_is_passed_over(spark, tmp_path):
+    from patronscope.plans.customers import upsert_master
+
+    export = spark.createDataFrame([("CU1", "2025-01-01"), ("CU2", "2025-01-02")], "customer_id string, updated_at string")
+    first = upsert_master(spark, str(tmp_path), export).count()
+    (tmp_path / "snapshot-99999999999999999999-cut").mkdir()
+    assert upsert_master(spark, str(tmp_path), export).count() == first == 2
