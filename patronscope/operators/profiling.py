@@ -217,13 +217,12 @@ def column_stats(df: DataFrame, dataset: str, sample_k: int = 5, mode_k: int = 5
     try:
         n_rows = df.count()
         collected = {r["column_name"]: r.asDict() for r in per_col.collect()}
-        # medians: exact over the value frequencies while a column's distinct count is bounded
-        numeric = {c: s["unique_count"] for c, s in collected.items() if s.get("numeric_count")}
+        numeric = [c for c, s in collected.items() if s.get("numeric_count")]
         if numeric:
-            freq = flagged.where(F.col("x").isNotNull() & F.col("column_name").isin(list(numeric))).select(
+            freq = flagged.where(F.col("x").isNotNull() & F.col("column_name").isin(numeric)).select(
                 F.col("column_name").alias("measure"), "x", "n"
             )
-            for c, q in quantiles_from_frequencies(freq, [0.5], numeric).items():
+            for c, q in quantiles_from_frequencies(freq, [0.5]).items():
                 collected[c]["median_parsed"] = q[0]
     finally:
         flagged.unpersist()

@@ -56,18 +56,13 @@ def scaling_params(values: DataFrame, measures: Sequence[str]) -> dict[str, Scal
 
 
 def _weighted_quantiles(vf: DataFrame, probs: Sequence[float], fill: dict[str, float] | None = None) -> dict[str, list[float]]:
-    """Quantiles per measure from a (measure, x, n) frequency table; nulls take ``fill``.
-
-    Exact while a measure has a bounded number of distinct values, approximate beyond.
-    """
+    """Quantiles per measure from a (measure, x, n) frequency table; nulls take ``fill``."""
     spark = vf.sparkSession
     table = vf
     if fill:
         fill_df = spark.createDataFrame(list(fill.items()), "measure string, fill_x double")
         table = vf.join(F.broadcast(fill_df), "measure", "left").select("measure", F.coalesce("x", "fill_x").alias("x"), "n")
-    table = table.where(F.col("x").isNotNull())
-    distinct = {r["measure"]: r["d"] for r in vf.where(F.col("x").isNotNull()).groupBy("measure").agg(F.count(F.lit(1)).alias("d")).collect()}
-    return quantiles_from_frequencies(table, probs, distinct)
+    return quantiles_from_frequencies(table, probs)
 
 
 def raw_scaled(x: Column, p: Scaling) -> Column:

@@ -1,14 +1,10 @@
-"""Column statistics computed in one pass and returned as small driver values.
+"""Exact quantiles per measure, returned as small driver values.
 
-Column decisions (which columns to drop or coerce, clipping bounds, medians)
-are one aggregate job over all columns at once; the result has one value per
-column, so collecting it is bounded by the schema width, not the data.
-
-Quantiles use Spark's exact ``percentile`` over a value-frequency table: the
-partial aggregation keeps one entry per distinct value, so memory grows with
-the number of distinct values of a column, not with its rows. Columns whose
-estimated distinct count exceeds ``exact_limit`` switch to
-``percentile_approx`` with a stated accuracy.
+Values are first counted, so repeated values cost one row. The counted values
+are sorted over all tasks and summed up; the one or two values at each wanted
+position are then picked and interpolated. No task holds all values of a
+measure, and the result has one row per measure, so collecting it is bounded
+by the schema width.
 """
 
 from __future__ import annotations
@@ -19,8 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXACT_DISTINCT_LIMIT = 5_000_000
-APPROX_ACCURACY = 100_000
+from patronscope.operators.ranking import global_cumsum
 
 
 def long_values(df: DataFrame, columns: Sequence[str], key_cols: Sequence[str] = ()) -> DataFrame:
@@ -30,87 +25,55 @@ def long_values(df: DataFrame, columns: Sequence[str], key_cols: Sequence[str] =
     )
 
 
-def quantiles_by_measure(
-    long_df: DataFrame,
-    probs: Sequence[float],
-    exact_limit: int = EXACT_DISTINCT_LIMIT,
-    fill: dict[str, float] | None = None,
-    distinct_estimate: dict[str, int] | None = None,
-) -> dict[str, list[float | None]]:
+def quantiles_by_measure(long_df: DataFrame, probs: Sequence[float], fill: dict[str, float] | None = None) -> dict[str, list[float]]:
     """Quantiles (linear interpolation) of non-null ``x`` per ``measure``.
 
     ``fill`` maps a measure to a value that every null of that measure takes
     before the quantiles are taken (e.g. median imputation); the nulls are
     counted into the frequency table instead of being materialised.
     """
-    return multi_quantiles(long_df, [(probs, fill)], exact_limit, distinct_estimate)[0]
+    return multi_quantiles(long_df, [(probs, fill)])[0]
 
 
-def multi_quantiles(
-    long_df: DataFrame,
-    requests: Sequence[tuple[Sequence[float], dict[str, float] | None]],
-    exact_limit: int = EXACT_DISTINCT_LIMIT,
-    distinct_estimate: dict[str, int] | None = None,
-) -> list[dict[str, list[float | None]]]:
+def multi_quantiles(long_df: DataFrame, requests: Sequence[tuple[Sequence[float], dict[str, float] | None]]) -> list[dict[str, list[float]]]:
     """Several quantile requests over one cached value-frequency table.
 
     Each request is (probabilities, fill) as in :func:`quantiles_by_measure`.
-    The frequency table (one row per distinct value per measure, with null
-    counts) is built by one shuffle and reused by every request.
     """
-    spark = long_df.sparkSession
-    vf = long_df.groupBy("measure", "x").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    freq = long_df.groupBy("measure", "x").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if distinct_estimate is None:
-            sizes = {r["measure"]: r["d"] for r in vf.where(F.col("x").isNotNull()).groupBy("measure").agg(F.count(F.lit(1)).alias("d")).collect()}
-        else:
-            sizes = distinct_estimate
-        exact = [m for m, d in sizes.items() if d <= exact_limit]
-        approx = [m for m, d in sizes.items() if d > exact_limit]
         results = []
         for probs, fill in requests:
-            p = F.array(*[F.lit(float(q)) for q in probs])
-            table = vf
+            table = freq
             if fill:
-                fill_df = spark.createDataFrame(list(fill.items()), "measure string, fill_x double")
-                table = vf.join(F.broadcast(fill_df), "measure", "left").select("measure", F.coalesce("x", "fill_x").alias("x"), "n")
-            table = table.where(F.col("x").isNotNull())
-            out: dict[str, list[float | None]] = {}
-            if exact:
-                agg = table.where(F.col("measure").isin(exact)).groupBy("measure").agg(F.percentile("x", p, F.col("n")).alias("q"))
-                for r in agg.collect():
-                    out[r["measure"]] = list(r["q"])
-            if approx:
-                base = long_df.where(F.col("measure").isin(approx))
-                if fill:
-                    fill_df = spark.createDataFrame(list(fill.items()), "measure string, fill_x double")
-                    base = base.join(F.broadcast(fill_df), "measure", "left").select("measure", F.coalesce("x", "fill_x").alias("x"))
-                for r in base.groupBy("measure").agg(F.percentile_approx("x", p, APPROX_ACCURACY).alias("q")).collect():
-                    out[r["measure"]] = [float(v) if v is not None else None for v in r["q"]]
-            results.append(out)
+                fill_df = long_df.sparkSession.createDataFrame(list(fill.items()), "measure string, fill_x double")
+                table = freq.join(F.broadcast(fill_df), "measure", "left").select("measure", F.coalesce("x", "fill_x").alias("x"), "n")
+            results.append(quantiles_from_frequencies(table, probs))
         return results
     finally:
-        vf.unpersist()
+        freq.unpersist()
 
 
-def quantiles_from_frequencies(
-    freq: DataFrame, probs: Sequence[float], distinct: dict[str, int], exact_limit: int = EXACT_DISTINCT_LIMIT
-) -> dict[str, list[float | None]]:
-    """Quantiles per measure from a (measure, x, n) frequency table.
+def quantiles_from_frequencies(freq: DataFrame, probs: Sequence[float]) -> dict[str, list[float]]:
+    """Quantiles per measure from a (measure, x, n) frequency table; a value may have several rows.
 
-    Exact (``percentile`` with frequencies) for measures with at most
-    ``exact_limit`` distinct values, ``percentile_approx`` over the expanded
-    frequencies otherwise.
+    Measures without a value are left out.
     """
-    p = F.array(*[F.lit(float(q)) for q in probs])
-    exact = [m for m, d in distinct.items() if d <= exact_limit]
-    approx = [m for m, d in distinct.items() if d > exact_limit]
-    out: dict[str, list[float | None]] = {}
-    if exact:
-        agg = freq.where(F.col("measure").isin(exact)).groupBy("measure").agg(F.percentile("x", p, F.col("n")).alias("q"))
-        out.update({r["measure"]: list(r["q"]) for r in agg.collect()})
-    if approx:
-        expanded = freq.where(F.col("measure").isin(approx)).select("measure", "x", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
-        agg = expanded.groupBy("measure").agg(F.percentile_approx("x", p, APPROX_ACCURACY).alias("q"))
-        out.update({r["measure"]: [float(v) if v is not None else None for v in r["q"]] for r in agg.collect()})
-    return out
+    counted = freq.where(F.col("x").isNotNull()).select("measure", "x", "n")
+    summed = global_cumsum(counted, [F.col("measure"), F.col("x")], "n", "before")
+    sizes = {r["measure"]: r for r in summed.groupBy("measure").agg(F.min("before").alias("start"), F.sum("n").alias("n")).collect()}
+    wanted = {m: [p * (r["n"] - 1) for p in probs] for m, r in sizes.items()}
+    places = sorted({(m, sizes[m]["start"] + k) for m, at in wanted.items() for x in at for k in (int(x), int(x) + (x > int(x)))})
+    if not places:
+        return {}
+    # a few positions per measure
+    marks = F.broadcast(freq.sparkSession.createDataFrame(places, "measure string, place long").withColumnRenamed("measure", "of"))
+    hit = (F.col("measure") == F.col("of")) & (F.col("place") >= F.col("before")) & (F.col("place") < F.col("before") + F.col("n"))
+    value = {(r["measure"], r["place"]): float(r["x"]) for r in summed.join(marks, hit).select("measure", "place", "x").collect()}
+
+    def between(m: str, at: float) -> float:
+        low, start = int(at), sizes[m]["start"]
+        below = value[m, start + low]
+        return below if at == low else (low + 1 - at) * below + (at - low) * value[m, start + low + 1]
+
+    return {m: [between(m, x) for x in at] for m, at in wanted.items()}

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from patronscope.functions.numbers import parse_number, response_flag
 from patronscope.operators import touches as T
-from patronscope.operators.joins import broadcast_if_small
 from patronscope.plans import inputs
 from patronscope.plans.customers import rfm_frame
 
@@ -61,10 +60,9 @@ def customer_360(profiles_current: DataFrame, touches: DataFrame, campaigns: Dat
         response_flag(F.col("responded")).alias("responded_flag"),
         "campaign_code",
     )
-    # the campaign catalogue is a small dimension: broadcast after a size check
     return (
         base.join(activity, "customer_id", "left")
-        .join(broadcast_if_small(cost), "campaign_code", "left")
+        .join(cost, "campaign_code", "left")
         .select(
             "customer_id",
             "spend",

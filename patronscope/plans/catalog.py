@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from patronscope.functions import vocab
 from patronscope.functions.text import normalise_nulls
 from patronscope.operators import catalog as rules
-from patronscope.operators.joins import broadcast_if_small
 from patronscope.operators.profiling import STATS_SCHEMA, column_stats, field_flags
 from patronscope.plans import inputs
 
@@ -133,9 +132,7 @@ def merge_overrides(catalog: DataFrame, overrides: DataFrame) -> tuple[DataFrame
     edits = rules.latest_edits(overrides)
     keyed = catalog.withColumn("column_key", F.lower(F.trim("column_name")))
     joined = keyed.join(
-        broadcast_if_small(
-            edits.select("dataset", "column_key", F.col("role").alias("role_override"), F.col("polarity").alias("polarity_override"), F.lit(True).alias("_edited"))
-        ),
+        edits.select("dataset", "column_key", F.col("role").alias("role_override"), F.col("polarity").alias("polarity_override"), F.lit(True).alias("_edited")),
         ["dataset", "column_key"],
         "left",
     )

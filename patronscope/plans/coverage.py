@@ -25,7 +25,7 @@ def effective(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _pillar_dim(spark: SparkSession) -> DataFrame:
-    return rules.role_dim(spark, {p: roles for p, (roles, _s) in vocab.PILLARS.items()}, "pillar")
+    return rules.role_dim(spark, vocab.PILLARS, "pillar")
 
 
 def _in_set(col: Column, roles) -> Column:
@@ -109,88 +109,69 @@ def methodology(m: DataFrame) -> DataFrame:
     return rows.select("dataset", "score_group", "column_name", "role", weight.alias("weight"), "polarity", formula.alias("formula"))
 
 
+def _role_array(roles: list[str]) -> Column:
+    return F.array(*[F.lit(r) for r in roles])
+
+
+def _listed(roles: Column) -> Column:
+    return F.translate(F.array_join(roles, ", "), "_", " ")
+
+
 def collection_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Data-collection advice for each pillar a dataset lacks or covers only by proxy."""
-    cov = coverage(effective(spark, base_dir)).where(F.col("depth").isin("not available", "proxy only"))
-    advice = spark.createDataFrame([(p, s) for p, (_r, s) in vocab.PILLARS.items()], "pillar string, suggestion string")
-    return cov.join(F.broadcast(advice), "pillar").select("dataset", "pillar", "depth", "suggestion")
-
-
-def _has(roles) -> Column:
-    return F.max(F.col("role").isin(list(roles)).cast("int")) > 0
-
-
-def _availability_rows(g: DataFrame) -> DataFrame:
-    c = F.col
-    # (analysis, condition on role evidence, reason when skipped)
-    rules_ = [
-        ("RFM value-lifecycle analysis", c("h_value") & c("h_freq") & c("h_recency"), "requires value, frequency/loyalty and recency fields"),
-        ("Existing segment profiling and ranking", c("h_segment"), "no existing segment field; automatic clustering is used instead"),
-        ("Behavioural, digital and transactional profiling", c("h_behav"), "no behavioural, digital, transactional or risk fields"),
-        ("Engagement and funnel analysis", c("h_engage"), "no engagement or funnel fields"),
-        ("Risk, friction and negative persona analysis", c("h_risk"), "no risk, recency, return, complaint or friction fields"),
-        ("Response/conversion analysis", c("h_response"), "no campaign response, conversion or binary target"),
-        ("Response prediction model", c("h_target"), "no confirmed binary target"),
-        ("Geographic profiling", c("h_geo"), "no geographic or environmental fields"),
-        ("Demographic profiling", c("h_demo"), "no demographic or socioeconomic fields"),
-        ("B2B ICP and buying-committee analysis", c("h_b2b"), "no firmographic or decision-role fields"),
-        ("ROI and marketing-effectiveness diagnostics", c("h_roi") | c("h_value"), "no cost, value, campaign, promotion or channel fields"),
-    ]
-    structs = [
-        F.struct(
-            F.lit(a).alias("analysis"),
-            F.when(cond, "supported").otherwise("skipped").alias("status"),
-            F.when(cond, F.lit(None)).otherwise(F.lit(why)).alias("reason"),
-        )
-        for a, cond, why in rules_
-    ]
-    psych = F.struct(
-        F.lit("Psychographic and motivation analysis").alias("analysis"),
-        F.when(c("h_psych"), "supported").when(c("h_behav"), "proxy").otherwise("skipped").alias("status"),
-        F.when(c("h_psych"), F.lit(None))
-        .when(c("h_behav"), F.lit("no direct psychographic fields; behavioural intent can be read only as a proxy"))
-        .otherwise(F.lit("no direct psychographic fields or behavioural proxies"))
-        .alias("reason"),
-    )
-    clustering = F.struct(
-        F.lit("Automatic behavioural clustering").alias("analysis"),
-        F.when(~c("h_segment"), "supported").otherwise("skipped").alias("status"),
-        F.when(~c("h_segment"), F.lit(None)).otherwise(F.lit("an existing segment field is used instead")).alias("reason"),
-    )
-    return g.select("dataset", F.explode(F.array(*structs, psych, clustering)).alias("a")).select(
-        "dataset", "a.analysis", "a.status", "a.reason"
-    )
+    """For each pillar a dataset lacks or covers only by proxy: the fields that would fill it."""
+    mapping = effective(spark, base_dir)
+    gaps = coverage(mapping).where(F.col("depth").isin("not available", "proxy only"))
+    roles = F.create_map(*[x for p, r in vocab.PILLARS.items() for x in (F.lit(p), _role_array(r))])
+    return gaps.select("dataset", "pillar", "depth", F.concat(F.lit("Fields to add: "), _listed(roles[F.col("pillar")])).alias("suggestion"))
+
+
+_VALUE = ["monetary_value", "avg_order_value", "clv_or_ltv", "contract_value"]
+#: Per analysis the role sets it needs; one role of each set must be mapped.
+ANALYSES = {
+    "Exploratory data analysis": [],
+    "RFM value-lifecycle analysis": [_VALUE, ["purchase_frequency", "loyalty", "tenure"], ["recency"]],
+    "Existing segment profiling and ranking": [["existing_segment"]],
+    "Behavioural, digital and transactional profiling": [vocab.BEHAVIOURAL_ROLES],
+    "Engagement and funnel analysis": [["engagement", "session_activity", "page_view", "click_activity", "email_engagement"]],
+    "Risk, friction and negative persona analysis": [["risk_or_friction", "recency", "cart_abandonment", "churn_indicator", "return_refund"]],
+    "Response/conversion analysis": [["conversion_or_response", "binary_target"]],
+    "Response prediction model": [["binary_target"]],
+    "Geographic profiling": [vocab.GEOGRAPHIC_ROLES],
+    "Demographic profiling": [["age", "gender", "income", "education", "life_stage"]],
+    "B2B ICP and buying-committee analysis": [vocab.B2B_ROLES],
+    "ROI and marketing-effectiveness diagnostics": [["campaign_exposure", "promotion_usage", "channel", *_VALUE]],
+}
 
 
 def availability(mapping: DataFrame) -> DataFrame:
-    """Per dataset and analysis: supported, skipped (with reason) or proxy-only; plus warnings."""
-    value = ["monetary_value", "avg_order_value", "clv_or_ltv", "contract_value"]
-    freq = ["purchase_frequency", "loyalty", "tenure"]
-    g = mapping.groupBy("dataset").agg(
-        _has(value).alias("h_value"),
-        _has(freq).alias("h_freq"),
-        _has(["recency"]).alias("h_recency"),
-        _has(["existing_segment"]).alias("h_segment"),
-        _has(vocab.BEHAVIOURAL_ROLES).alias("h_behav"),
-        _has(["engagement", "session_activity", "page_view", "click_activity", "email_engagement"]).alias("h_engage"),
-        _has(["risk_or_friction", "recency", "cart_abandonment", "churn_indicator", "return_refund"]).alias("h_risk"),
-        _has(["conversion_or_response", "binary_target"]).alias("h_response"),
-        _has(["binary_target"]).alias("h_target"),
-        _has(vocab.GEOGRAPHIC_ROLES).alias("h_geo"),
-        _has(["age", "gender", "income", "education", "life_stage"]).alias("h_demo"),
-        _has(vocab.PSYCHOGRAPHIC_ROLES).alias("h_psych"),
-        _has(vocab.B2B_ROLES).alias("h_b2b"),
-        _has(["campaign_exposure", "promotion_usage", "channel"]).alias("h_roi"),
-    )
-    analyses = _availability_rows(g)
-    cov = coverage(mapping).select("dataset", "completeness").distinct()
-    warnings = cov.where(F.col("completeness") < 35).select(
-        "dataset",
-        F.lit("Profile coverage").alias("analysis"),
-        F.lit("warning").alias("status"),
-        F.lit("profile coverage is limited; recommendations rest on sparse evidence").alias("reason"),
-    )
-    return analyses.unionByName(warnings)
+    """Per dataset and analysis: supported, skipped (with the missing roles) or proxy-only; plus warnings."""
+    roles = F.col("roles")
+
+    def lacks(wanted: list[str]) -> Column:
+        return F.when(~F.arrays_overlap(roles, _role_array(wanted)), F.concat(F.lit("no field for "), _listed(_role_array(wanted))))
+
+    def row(analysis: str, status: Column, reason: Column) -> Column:
+        return F.struct(F.lit(analysis).alias("analysis"), status.alias("status"), reason.alias("reason"))
+
+    rows = []
+    for analysis, needed in ANALYSES.items():
+        reason = F.concat_ws("; ", *[lacks(wanted) for wanted in needed]) if needed else F.lit("")
+        rows.append(row(analysis, F.when(reason == "", "supported").otherwise("skipped"), F.nullif(reason, F.lit(""))))
+    no_motives, no_behaviour = lacks(vocab.PSYCHOGRAPHIC_ROLES), lacks(vocab.BEHAVIOURAL_ROLES)
+    proxy = F.concat(F.lit("inferred from "), _listed(F.array_intersect(_role_array(vocab.BEHAVIOURAL_ROLES), roles)))
+    status = F.when(no_motives.isNull(), "supported").when(no_behaviour.isNull(), "proxy").otherwise("skipped")
+    rows.append(row("Psychographic and motivation analysis", status, F.when(status == "proxy", proxy).otherwise(no_motives)))
+    own_segments = F.array_contains(roles, "existing_segment")
+    rows.append(row("Automatic behavioural clustering", F.when(own_segments, "skipped").otherwise("supported"), F.when(own_segments, F.lit("the dataset has its own segments"))))
+
+    # roles are a fixed vocabulary, so a dataset's set is small
+    analyses = mapping.groupBy("dataset").agg(F.collect_set("role").alias("roles")).select("dataset", F.explode(F.array(*rows)).alias("a")).select("dataset", "a.*")
+    thin = coverage(mapping).where(F.col("completeness") < 35).select("dataset", F.concat(F.lit("only "), F.col("completeness"), F.lit("% of the profile is covered")).alias("reason")).distinct()
+    personal = F.col("column_name").rlike(r"(?i)name|e-?mail|phone|address|postcode|birth")
+    named = mapping.where(personal).groupBy("dataset").agg(F.concat(F.lit("personal data in "), F.array_join(F.array_sort(F.collect_set("column_name")), ", ")).alias("reason"))
+    for about, found in (("Profile coverage", thin), ("Personal data", named)):
+        analyses = analyses.unionByName(found.select("dataset", F.lit(about).alias("analysis"), F.lit("warning").alias("status"), "reason"))
+    return analyses
 
 
 def analysis_availability(spark: SparkSession, base_dir: str) -> DataFrame:

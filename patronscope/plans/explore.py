@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -109,10 +109,7 @@ def outlier_warning(spark: SparkSession, base_dir: str) -> DataFrame:
     return outliers(cur, numeric_columns(cur))
 
 
-RANK_WINDOW_LIMIT = 1_000_000  # distinct values per column pair ranked inside one task
-
-
-def spearman(df: DataFrame, cols: list[str], window_limit: int = RANK_WINDOW_LIMIT) -> DataFrame:
+def spearman(df: DataFrame, cols: list[str]) -> DataFrame:
     """Spearman rho for every ordered column pair over rows where both are present.
 
     Rows are exploded to (pair, x, y) only for pairs with both values, then
@@ -136,13 +133,9 @@ def spearman(df: DataFrame, cols: list[str], window_limit: int = RANK_WINDOW_LIM
     try:
         def ranks(side: str) -> DataFrame:
             # average rank of each distinct value within its pair: weighted count of smaller
-            # values plus (k + 1) / 2. Small value sets use a window per pair; large ones a
-            # distributed cumulative sum, so no task sorts an unbounded set of values.
+            # values plus (k + 1) / 2. The cumulative sum is distributed, so no task sorts
+            # an unbounded set of values.
             freq = co.groupBy("a", "b", side).agg(F.sum("w").alias("k"))
-            widest = freq.groupBy("a", "b").agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).collect()[0][0] or 0
-            if widest <= window_limit:
-                w = Window.partitionBy("a", "b").orderBy(side).rowsBetween(Window.unboundedPreceding, -1)
-                return freq.select("a", "b", side, (F.coalesce(F.sum("k").over(w), F.lit(0)) + (F.col("k") + 1) / 2.0).alias(f"r{side}"))
             cum = global_cumsum(freq, [F.col("a"), F.col("b"), F.col(side)], "k")
             start = cum.groupBy("a", "b").agg(F.min("cum_before").alias("_start"))
             return cum.join(F.broadcast(start), ["a", "b"]).select(

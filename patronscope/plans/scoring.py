@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
 from patronscope.functions import vocab
 from patronscope.functions.numbers import numeric_value, response_flag
@@ -80,6 +80,14 @@ def measure_value(df: DataFrame, m: Measure) -> Column:
     return numeric_value(col, dtype)
 
 
+def numeric_columns(df: DataFrame, columns: list[str]) -> list[str]:
+    """The columns that hold numbers: by type, or text of which over half of the present values parse."""
+    texts = [c for c in columns if isinstance(df.schema[c].dataType, StringType)]
+    counts = [F.count(numeric_value(F.col(f"`{c}`"), df.schema[c].dataType)) * 2 > F.count(f"`{c}`") for c in texts]
+    found = dict(zip(texts, df.agg(*counts).first())) if texts else {}
+    return [c for c in columns if found.get(c, isinstance(df.schema[c].dataType, NumericType))]
+
+
 def build_plan(current: DataFrame, mapping: list[MappedField], key: str) -> ScoringPlan:
     """Decide groups from the mapping and compute scaling statistics (one small job per stage)."""
     cols = set(current.columns)
@@ -89,12 +97,14 @@ def build_plan(current: DataFrame, mapping: list[MappedField], key: str) -> Scor
         roles = set(vocab.SCORE_GROUPS[group])
         return [f for f in mapped if f.role in roles]
 
+    clean = normalise_nulls(current)
+    numbers = set(numeric_columns(clean, [f.column for f in mapped if f.role not in vocab.TARGET_ROLES]))
+    usable = [f for f in mapped if f.role in vocab.TARGET_ROLES or f.column in numbers]
     richness = {g: [f.column for f in members(g)] for g in RICHNESS_GROUPS}
-    numeric = {g: [_measure(f) for f in members(g)] for g in NUMERIC_GROUPS}
-    risk = [_measure(f) for f in members("risk_score")]
+    numeric = {g: [_measure(f) for f in members(g) if f in usable] for g in NUMERIC_GROUPS}
+    risk = [_measure(f) for f in members("risk_score") if f in usable]
     segment = next((f.column for f in mapped if f.role == "existing_segment"), None)
     plan = ScoringPlan(key, richness, numeric, risk, segment, {})
-    clean = normalise_nulls(current)
     measures = plan.measures()
     values = clean.select(*[measure_value(clean, m).alias(m.name) for m in measures])
     plan.params = scaling_params(values, [m.name for m in measures])

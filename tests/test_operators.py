@@ -68,8 +68,6 @@ def test_quantiles_match_numpy_linear(spark):
     filled = quantiles_by_measure(long_values(df, ["b"]), [0.01, 0.99], fill={"b": med})
     full = [x if x is not None else med for x in b]
     assert filled["b"] == pytest.approx(list(np.percentile(full, [1, 99])))
-    approx = quantiles_by_measure(long_values(df, ["a"]), [0.5], exact_limit=0)
-    assert abs(approx["a"][0] - np.median(a)) <= 2
 
 
 @pytest.mark.parametrize(
@@ -129,8 +127,6 @@ def test_spearman_matches_pairwise_pandas(spark):
     rows = [tuple(None if pd.isna(v) else float(v) for v in r) for r in frame.itertuples(index=False)]
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
     got = {(r["column_a"], r["column_b"]): r["rho"] for r in spearman(df, ["a", "b", "c", "d"]).collect()}
-    distributed = {(r["column_a"], r["column_b"]): r["rho"] for r in spearman(df, ["a", "b", "c", "d"], window_limit=0).collect()}
-    assert got == distributed
     for x in "abcd":
         for y in "abcd":
             both = frame[list(dict.fromkeys([x, y]))].dropna()
