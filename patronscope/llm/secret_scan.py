@@ -36,7 +36,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _SENSITIVE = ("passw", "passphrase", "pwd", "secret", "token", "key", "credential", "auth", "bearer", "private")
 _NEAR = re.compile("|".join(_SENSITIVE), re.ASCII | re.IGNORECASE)
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
-#: Characters after a sensitive word in which a candidate begins, and around a candidate that it is compressed with.
+#: Characters before a candidate that hold a sensitive word, and around a candidate that it is compressed with.
 _REACH, _AROUND = 40, 200
 
 #: Identifiers that ordinary code and configuration use near secrets.
@@ -55,18 +55,16 @@ def _size(packer: zstandard.ZstdCompressor, text: str) -> int:
 
 def novel_spans(text: str, known: list[tuple[str, int, int]], packer: zstandard.ZstdCompressor) -> list[tuple[str, int, int]]:
     """Candidates near sensitive words that the text around them and the dictionary do not explain."""
-    found: dict[tuple[int, int], bool] = {}
-    for word in _NEAR.finditer(text):
-        for match in _CANDIDATE.finditer(text, word.end()):
-            start, end = match.span()
-            if start > word.end() + _REACH:
-                break
-            if (start, end) in found or any(a < end and start < b for _, a, b in known):
-                continue
-            before, after = text[max(0, start - _AROUND) : start], text[end : end + _AROUND]
-            added = _size(packer, before + after + match[0]) - _size(packer, before + after)
-            found[start, end] = added >= MIN_NOVELTY * (end - start)
-    return [("novel", a, b) for (a, b), novel in found.items() if novel]
+    found = []
+    for match in _CANDIDATE.finditer(text):
+        start, end = match.span()
+        if not _NEAR.search(text, max(0, start - _REACH), start) or any(a < end and start < b for _, a, b in known):
+            continue
+        before, after = text[max(0, start - _AROUND) : start], text[end : end + _AROUND]
+        added = _size(packer, before + after + match[0]) - _size(packer, before + after)
+        if added >= MIN_NOVELTY * (end - start):
+            found.append(("novel", start, end))
+    return found
 
 
 def find_secrets(text: str, packer: zstandard.ZstdCompressor) -> list[tuple[str, int, int]]:
