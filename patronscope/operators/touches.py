@@ -9,7 +9,7 @@ account holding a large share of rows is pre-aggregated map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Funnel stages in order with the touch types that reach them.
@@ -210,3 +210,36 @@ def activity_totals(uniq: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
     )
+
+
+def cohort_retention(touches: DataFrame) -> DataFrame:
+    """Per month of a first purchase and months since then: customers who bought again and what they spent.
+
+    Purchases shrink to one row per customer and month before anything else,
+    so the guest account weighs no more than others. Every cohort has a row for
+    each month up to the last purchase in the feed.
+    """
+    bought = touches.where((touch_type_clean() == "purchase") & F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
+    month = F.trunc(utc_date(F.col("event_time")), "month")
+    monthly = (
+        unique_touches(bought.select("touch_id", "customer_id", month.alias("month"), "amount"))
+        .groupBy("customer_id", "month")
+        .agg(F.sum("amount").alias("revenue"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    months_since = F.months_between("month", "cohort_month").cast("int")
+    seen = monthly.groupBy("cohort_month", months_since.alias("month_no")).agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue"))
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_no", F.struct("n", "revenue"))))
+    cohorts = seen.groupBy("cohort_month").agg(by_month.alias("seen"), F.max(F.add_months("cohort_month", F.col("month_no"))).alias("last"))
+    # one row per month from here on
+    span = F.months_between(F.max("last").over(Window.partitionBy(F.lit(1))), "cohort_month").cast("int")
+    full = cohorts.withColumn("span", span).select("cohort_month", "seen", F.explode(F.sequence(F.lit(0), "span")).alias("month_no"))
+    size, active = F.try_element_at("seen", F.lit(0))["n"], F.coalesce(F.try_element_at("seen", F.col("month_no"))["n"], F.lit(0).cast("long"))
+    return full.select(
+        "cohort_month",
+        "month_no",
+        size.alias("cohort_size"),
+        active.alias("n_active"),
+        (active / size).alias("retention"),
+        F.coalesce(F.try_element_at("seen", F.col("month_no"))["revenue"], F.lit(0.0)).alias("revenue"),
+    )

@@ -82,3 +82,8 @@ def customer_360_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Analysis-ready behaviour row per current customer (profile + activity + campaign cost); stored."""
     table = customer_360(inputs.current_profiles(spark, base_dir), inputs.touches(spark, base_dir), inputs.campaigns(spark, base_dir))
     return inputs.publish(table, "customer_behaviour")
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months, and what they spend."""
+    return T.cohort_retention(inputs.touches(spark, base_dir))

@@ -17,6 +17,7 @@ from patronscope.functions.text import normalise_nulls
 from patronscope.operators import catalog as rules
 from patronscope.operators.profiling import STATS_SCHEMA, column_stats, field_flags
 from patronscope.plans import inputs
+from patronscope.sources.uploads import decoded_files, header_names
 
 WAREHOUSE_TABLES = [inputs.PROFILES, inputs.ACCOUNTS, inputs.TOUCHES]
 
@@ -241,12 +242,10 @@ def _warehouse_and_upload_catalog(spark: SparkSession, base_dir: str) -> DataFra
 
 def normalise_column_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every column name of the six tables and of uploaded headers, normalised for matching."""
-    from patronscope.plans.uploads import upload_cells_frame
-
     tables = [inputs.PROFILES, inputs.ACCOUNTS, inputs.TOUCHES, inputs.UPLOADS, inputs.CAMPAIGNS, inputs.OVERRIDES]
     names = [(c,) for t in tables for c in inputs.read_table(spark, base_dir, t).columns]
     schema_names = spark.createDataFrame(names, "original_name string")
-    headers = upload_cells_frame(spark, base_dir).select(F.col("column_name").alias("original_name"))
+    headers = header_names(decoded_files(inputs.read_table(spark, base_dir, inputs.UPLOADS))).select(F.col("column_name").alias("original_name"))
     allnames = schema_names.unionByName(headers).where(F.col("original_name").isNotNull()).distinct()
     return allnames.select("original_name", rules.normalised("original_name").alias("normalised_name"))
 

@@ -71,6 +71,12 @@ def decoded_files(uploads: DataFrame) -> DataFrame:
     )
 
 
+def header_names(files: DataFrame) -> DataFrame:
+    """Column names of every decodable file, also of files without data rows: file_id, column_ordinal, column_name."""
+    names = files.where(~F.col("rejected")).select("file_id", F.posexplode(parse_fields(F.element_at("lines", 1))).alias("at", "name"))
+    return names.select("file_id", (F.col("at") + 1).alias("column_ordinal"), F.trim("name").alias("column_name"))
+
+
 def file_rows(files: DataFrame) -> DataFrame:
     """Data rows per decodable file: file_id, dataset, header (array), row_no, fields (array)."""
     ok = files.where(~F.col("rejected"))

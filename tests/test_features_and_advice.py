@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from patronscope.operators import personas as P
 from patronscope.operators.ml import FeatureSpec, assemble, fit_preparation
 from patronscope.operators.stats import long_values, quantiles_by_measure
-from patronscope.plans import coverage, runs
+from patronscope.plans import coverage, inputs, runs
+from patronscope.plans.models import account_segments
 from patronscope.plans.scoring import numeric_columns
+from patronscope.sources.uploads import decoded_files, header_names
 
 
 def test_every_category_gets_an_indicator(spark):
@@ -52,3 +54,23 @@ def test_accounts_and_customers_get_advice_for_their_persona(spark, sf_mid):
     advice = runs.customer_recommendations(spark, sf_mid)
     assert advice.where(" or ".join(f"coalesce(trim({c}), '') = ''" for c in advice.columns[3:])).isEmpty()
     assert advice.groupBy("action", "message_strategy").agg(F.count_distinct("persona").alias("n")).where("n > 1").isEmpty()
+
+
+def test_accounts_are_segmented_and_ranked(spark, sf_mid):
+    rows = runs.account_segment_run(spark, sf_mid).toPandas()
+    assert len(rows) == runs.account_scoring_run(spark, sf_mid).count() and rows.segment.nunique() >= 3
+    assert (rows.groupby("segment").account_id.transform("size") == rows.segment_size).all()
+    ranks = rows.drop_duplicates("segment").sort_values("composite", ascending=False).inferred_rank
+    assert list(ranks) == [f"Rank {i + 1}" for i in range(len(ranks))]
+
+
+def test_two_accounts_are_one_segment(spark, sf_mid, tmp_path):
+    two = inputs.current_accounts(spark, sf_mid).limit(2)
+    assert [r.segment for r in account_segments(two, str(tmp_path / "clusters")).collect()] == ["Account group 1"] * 2
+
+
+def test_headers_of_files_without_rows_count(spark):
+    # made-up uploads
+    files = spark.createDataFrame([(1, "a", "a.csv", b"Full Name, Age\n"), (2, "b", "b.csv", b"x\n1\n")], "file_id long, dataset string, file_name string, content binary")
+    found = header_names(decoded_files(files)).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, "Full Name"), (1, 2, "Age"), (2, 1, "x")]
