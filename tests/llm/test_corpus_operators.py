@@ -137,6 +137,17 @@ def test_url_rules_and_learned_combinations(spark):
     assert found[204].rule is None and found[204].verdict == "block" and found[100].verdict == "allow"
 
 
+def test_tokens_deep_in_a_url_block_it(spark):
+    listed = [urls.Rule("bad.com", "/", "block")]
+    deep = "/".join("abcdefghijklmnopqrstuvwxyz")
+    pages = [(i, f"https://bad.com/{deep}/casino/{i}?a=1&b=2&c=3&d=4&spin=5") for i in range(30)]
+    pages += [(100 + i, f"http://b{i}.org/{deep}/{i}?a=1&b=2&c=3&d=4") for i in range(30)]
+    pages += [(200, "http://c.org/v/w/x/y/z/casino/"), (201, "http://c.org/?a=1&b=2&c=3&d=4&spin=5")]
+    found = {r.page_id: r.verdict for r in urls.judge(spark.createDataFrame(pages, "page_id long, url string"), listed).collect()}
+    assert found[200] == found[201] == "block"
+    assert {found[100 + i] for i in range(30)} == {"allow"}
+
+
 def test_pieces_restore_texts_and_equal_whole_search(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = ["", " ", "two  blanks\nand\ta tab", "naïve ▁ mark \U0001f600", prose(1, 8), None, "x" * 3000]
