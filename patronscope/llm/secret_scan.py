@@ -1,8 +1,9 @@
 """Secrets in texts: known formats, and strings that compress badly where a secret is expected.
 
 Known formats are assignments to password-like names, access keys and long
-hexadecimal strings. Beyond them, strings near words such as ``password`` or
-``credential`` are candidates if they mix letters and digits. A candidate is
+hexadecimal strings. Beyond them, strings with a letter are candidates near
+words such as ``password`` or ``credential``, and after another secret, so that
+a key of many lines is found whole. A candidate is
 compressed with the text around it, by zstandard primed with a dictionary of
 ordinary identifiers; what it adds to the compressed size of that text alone is
 its novelty. Names, repeated values and identifiers add little, random keys
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 KINDS = ("assign", "access", "hex", "novel")
 #: Compressed bytes that each character of a reported string adds at least.
 MIN_NOVELTY = 0.7
+#: The same for strings without a digit, where long words come close to random letters.
+MIN_LETTER_NOVELTY = 0.8
 
 _ASSIGN = re.compile(
     r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -35,8 +38,8 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 #: Words near which a secret is expected.
 _SENSITIVE = ("passw", "passphrase", "pwd", "secret", "token", "key", "credential", "auth", "bearer", "private")
 _NEAR = re.compile("|".join(_SENSITIVE), re.ASCII | re.IGNORECASE)
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
-#: Characters before a candidate that hold a sensitive word, and around a candidate that it is compressed with.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
+#: Characters before a candidate that hold a sensitive word or the end of another secret, and around a candidate that it is compressed with.
 _REACH, _AROUND = 40, 200
 
 #: Identifiers that ordinary code and configuration use near secrets.
@@ -48,6 +51,17 @@ localhost example default timeout connection database host port max_length min_l
 md5 hmac aes128 aes256 rsa2048 rsa4096 base64 utf8 x509 oauth2 version1 version2 true false null none
 """
 
+#: Ordinary text that strings without a digit are compressed with: it teaches how often words use each letter.
+_PROSE = """
+The committee published its annual report on Thursday, and most of the recommendations were accepted without further discussion.
+Several members asked whether the new building would be finished before winter; nobody could give a definite answer. Meanwhile
+the office keeps working as usual: visitors register at the entrance, questions go to the information desk, and documents that
+arrive by post are copied, numbered and passed to the responsible department. Experience shows that simple arrangements last
+longest. Configuration files, well-known settings and user-defined functions should be described where people look for them.
+In den meisten Orten beginnt die Arbeit am Morgen, und viele Menschen fahren mit der Bahn. Les habitants de la ville attendent
+une nouvelle gare depuis longtemps. La mayor parte de los viajeros compra sus billetes antes de salir de casa.
+"""
+
 
 def _size(packer: zstandard.ZstdCompressor, text: str) -> int:
     return len(packer.compress(text.encode("utf-8", "surrogatepass")))
@@ -55,15 +69,22 @@ def _size(packer: zstandard.ZstdCompressor, text: str) -> int:
 
 def novel_spans(text: str, known: list[tuple[str, int, int]], packer: zstandard.ZstdCompressor) -> list[tuple[str, int, int]]:
     """Candidates near sensitive words that the text around them and the dictionary do not explain."""
-    found = []
+    found, last = [], -_REACH - 1
     for match in _CANDIDATE.finditer(text):
         start, end = match.span()
-        if not _NEAR.search(text, max(0, start - _REACH), start) or any(a < end and start < b for _, a, b in known):
+        if start - last > _REACH and not _NEAR.search(text, max(0, start - _REACH), start):
+            continue
+        if any(a < end and start < b for _, a, b in known):
+            last = end
             continue
         before, after = text[max(0, start - _AROUND) : start], text[end : end + _AROUND]
+        least = MIN_NOVELTY
+        if not any(c.isdigit() for c in match[0]):
+            before, least = _PROSE + before, MIN_LETTER_NOVELTY
         added = _size(packer, before + after + match[0]) - _size(packer, before + after)
-        if added >= MIN_NOVELTY * (end - start):
+        if added >= least * (end - start):
             found.append(("novel", start, end))
+            last = end
     return found
 
 

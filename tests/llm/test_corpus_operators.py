@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
 
 import numpy as np
 import pytest
+import zstandard
 
 from patronscope.llm import decontamination, exact_dedup, language, language_model, line_dedup, pieces, quality, secret_scan, simhash, urls
 from pyspark.sql import functions as F
@@ -127,6 +129,18 @@ def test_secret_spans(spark):
     assert found == {0: [("assign", 2, 23)], 1: [("access", 0, 18)], 2: [("hex", 0, 16)], 3: [("assign", 0, 29)], 4: [("novel", 15, 31)], 5: [], 6: []}
 
 
+def test_keys_of_many_lines_and_letters_alone_are_secrets():
+    # made-up credentials
+    rng = random.Random(1)
+    key = [base64.b64encode(rng.randbytes(48)).decode() for _ in range(20)]
+    packer = zstandard.ZstdCompressor(level=3)
+    text = "-----BEGIN PRIVATE KEY-----\n" + "\n".join(key) + "\n-----END PRIVATE KEY-----"
+    assert [text[a:b] for _, a, b in secret_scan.find_secrets(text, packer)] == key
+    text = "your password RqZxWbTnKvLpYd for the responsible department"
+    assert [text[a:b] for _, a, b in secret_scan.find_secrets(text, packer)] == ["RqZxWbTnKvLpYd"]
+    assert secret_scan.find_secrets("the key recommendations of the responsible department", packer) == []
+
+
 def test_url_rules_and_learned_combinations(spark):
     listed = [urls.Rule("com", "/", "allow"), urls.Rule("bad.com", "/x/", "block")]
     pages = [(i, f"https://a{i}.bad.com/x/{i}?ad=1") for i in range(30)] + [(100 + i, f"http://b{i}.org/y/{i}") for i in range(30)]
