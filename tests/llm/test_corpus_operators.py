@@ -96,11 +96,30 @@ def test_lines_equal_brute_force(spark, nothing):
     texts = {1: f"{base}\nNumber 12 of 30\n***", 2: base.replace("stone", "stones", 1) + "\nnumber 7 of 9!\n", 3: base.upper(), 4: None, 5: ""}
     found = line_dedup.line_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     kept = {(r.doc_id, r.line_no) for r in found if r.kept}
-    assert (1, 0) in kept and (3, 0) not in kept and (1, 1) in kept and (2, 1) not in kept
+    assert (1, 0) in kept and (2, 0) not in kept and (3, 0) not in kept and (1, 1) in kept and (2, 1) not in kept
     assert {(1, 2), (2, 2), (5, 0)} <= kept
     assert line_dedup.line_groups(nothing).count() == 0
 
 
+def test_most_similar_lines_are_found(spark):
+    rng, letters = random.Random(3), "abcdefghijklmnopqrstuvwxyz"
+    vocabulary = ["".join(rng.choices(letters, k=rng.randint(2, 10))) for _ in range(5000)]
+    rows = []
+    for i in range(600):
+        words = rng.choices(vocabulary, k=rng.randint(5, 30))
+        changed = list(words)
+        for _ in range(rng.randint(1, max(1, len(words) // 5))):
+            at = rng.randrange(len(words))
+            changed[at] = rng.choice(vocabulary) if i % 2 else rng.choice(letters) + changed[at][1:]
+        rows.append((i, " ".join(words), " ".join(changed)))
+    pairs = spark.createDataFrame(rows, "i long, a string, b string")
+    similar = {r.i for r in pairs.where("a != b and levenshtein(a, b) <= 0.2 * greatest(length(a), length(b))").collect()}
+    docs = pairs.selectExpr("i as doc_id", "concat(a, '\n', b) as text")
+    dropped = {r.doc_id for r in line_dedup.line_groups(docs).where("not kept").collect()}
+    assert len(similar) > 300 and dropped - {r[0] for r in rows if r[1] == r[2]} <= similar
+    assert len(dropped & similar) >= 0.97 * len(similar)
+
+
 def test_languages_are_learned_and_letterless_texts_are_unknown(spark, nothing):
     other = "straße über mädchen schön größe führen können müssen".split()
     rows = [(i, prose(i, 20), "en") for i in range(40)] + [(100 + i, " ".join(random.Random(i).choices(other, k=20)), "de") for i in range(40)]
