@@ -19,8 +19,13 @@ from patronscope.sources.tables import read_table, write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; labelled documents teach the languages."""
+    """Drop documents without a recognisable language; labelled documents teach the languages.
+
+    Without any label, all texts that have a letter stay.
+    """
     model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct("*").alias("row"), language.predict(docs, model).alias("found"))
     return found.where(F.col("found.lang_pred") != language.UNKNOWN).select("row.*")
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import zstandard
 
+import corpus_pipeline
 from patronscope.llm import decontamination, exact_dedup, language, language_model, line_dedup, pieces, quality, secret_scan, simhash, urls
 from pyspark.sql import functions as F
 
@@ -130,6 +131,11 @@ def test_languages_are_learned_and_letterless_texts_are_unknown(spark, nothing):
     assert language.train(new.withColumn("lang", F.lit(None).cast("string"))).languages == []
 
 
+def test_pipeline_keeps_texts_without_any_language_label(spark):
+    docs = spark.createDataFrame([(1, prose(1, 20), None), (2, "über", None), (3, "123 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_better_documents_rank_higher(spark):
     rows = [(i, prose(i, 40), 1) for i in range(60)] + [(100 + i, prose(i, 40).replace(" ", "%% "), 0) for i in range(20)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
