@@ -46,10 +46,10 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The remaining texts as pieces of the vocabulary in the folder that TOKENIZER_DIR names."""
+    """The remaining texts as pieces of the vocabulary in the folder that TOKENIZER_DIR names, with the next best segmentations."""
     model_path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = docs.select("doc_id", "lang", "source", pieces.encode(docs, model_path, n=1).alias("coded"))
-    return coded.select("doc_id", "lang", "source", "coded.piece_ids", F.size("coded.piece_ids").alias("n_pieces"), "coded.score")
+    coded = docs.select("doc_id", "lang", "source", pieces.encode(docs, model_path).alias("coded"))
+    return coded.select("doc_id", "lang", "source", "coded.piece_ids", F.size("coded.piece_ids").alias("n_pieces"), "coded.score", "coded.alternatives")
 
 
 STAGES = [

@@ -201,6 +201,12 @@ def test_pieces_restore_texts_and_equal_whole_search(spark):
         assert np.allclose(whole, [scores[0], *[o["score"] for o in others[0]]])
 
 
+def test_pipeline_returns_the_next_best_segmentations(spark):
+    docs = spark.createDataFrame([(1, prose(1, 8), "en", "web")], "doc_id long, text string, lang string, source string")
+    row = corpus_pipeline.to_pieces(spark, docs, "").first()
+    assert len(row.alternatives) == 2 and row.score >= row.alternatives[0].score >= row.alternatives[1].score
+
+
 def test_language_model_beats_single_words(spark, nothing):
     rows = [(i, " ".join(random.Random(i).choices(WORDS[:7] if i % 2 else WORDS[7:], k=50))) for i in range(80)] + [(90, None), (91, "unseen")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
