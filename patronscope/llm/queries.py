@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronscope.llm import decontamination, exact_dedup, language, language_model, line_dedup, pieces, quality, secret_scan, simhash, urls
+from patronscope.llm import alignment, decontamination, exact_dedup, language, language_model, line_dedup, packing, pieces, quality, repeats, secret_scan, simhash, urls
 from patronscope.sources.tables import read_table
 
 
@@ -110,3 +110,43 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which lines of the documents nearly repeat another one, and which occurrence stays."""
     return line_dedup.line_groups(read_table(spark, base_dir, "documents"))
+
+
+def _vocabulary(name: str) -> str:
+    """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """All documents as pieces of at most 2048 tokens, packed into training sequences of that length."""
+    return packing.pack(read_table(spark, base_dir, "documents"), tokenizer_path or _vocabulary("byte_bpe_50k.json"), capacity=2048)
+
+
+def token_alignment(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None, model_path: str | None = None) -> DataFrame:
+    """How the tokens of the byte-level and the word-marking vocabulary correspond in every document, with a digest of the groups."""
+    docs = read_table(spark, base_dir, "documents")
+    found = alignment.align(docs, tokenizer_path or _vocabulary("byte_bpe_50k.json"), model_path or _vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Periodic runs of 24 words or more in every document: their number, the one with most periods, and digests of all runs and of the text without the repeats."""
+
+    def more_periods(x: Column, y: Column) -> Column:
+        first = x["length"] * y["period"] - y["length"] * x["period"]
+        return F.signum(F.when(first != 0, -first).when(x["start"] != y["start"], x["start"] - y["start"]).otherwise(x["period"] - y["period"])).cast("int")
+
+    found = docs.select("doc_id", repeats.periodic_runs(F.col("text"), shortest=24).alias("found")).select("doc_id", "found.*")
+    best = found.withColumn("best", F.get(F.array_sort("runs", more_periods), F.lit(0)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.call_function("div", F.col("best.length") * 1000, F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
