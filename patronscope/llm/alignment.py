@@ -4,7 +4,8 @@ Both tokenizers cut a text at bytes. Where both cut, a group of tokens ends;
 tokens that share a byte are linked. How many documents link a pair of ids is
 counted over the whole corpus, which shows each token's usual counterparts.
 
-A first pass over the documents adds up pairs per task. The distinct pairs get
+Both encodings are stored once. A first pass aligns the documents and adds up
+pairs per task. The distinct pairs get
 a minimal perfect hash, so that counts are plain vectors indexed by it; every
 task sums its share of the pairs into one vector and the vectors are added up
 in a tree. A second pass aligns the documents again and looks their pairs up,
@@ -27,12 +28,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from patronscope.llm.perfect_hash import build, numbers
-from patronscope.llm.tokens import Remembered, byte_level_encoder, slices, split, spread, sums
+from patronscope.llm.tokens import Vocabulary, encoder, read_byte_level, slices
 from patronscope.session import scratch_path
 from patronscope.sources.tables import write_table
 
@@ -40,6 +43,8 @@ from patronscope.sources.tables import write_table
 PAIRS = 1 << 22
 #: Vectors that are added up at most, and the branches they are added up in first.
 VECTORS, BRANCHES = 1024, 32
+#: Tokens that are aligned at a time.
+TOKENS = 1 << 20
 #: Pairs that a task gathers before it passes them on.
 _GATHERED = 1 << 20
 #: Entries of a count vector that travel as one row.
@@ -48,17 +53,6 @@ _SEGMENT = 1 << 16
 _SHIFT = 31
 
 
-class Part(NamedTuple):
-    """The alignment of one distinct part of a text."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: np.ndarray  # linked pairs, one for each two tokens that overlap
-    exact: bool  # whether both tokenizers reproduce the part
-
-
 class Counts(NamedTuple):
     """In how many documents the pairs of a block are linked; vectors stand in the order of the hash."""
 
@@ -68,85 +62,106 @@ class Counts(NamedTuple):
     best: np.ndarray  # whether no other pair with the same first id has more
 
 
-def byte_level_bytes(tokenizer_path: str) -> tuple[str, list[bytes]]:
-    """A byte-level tokenizer's definition and the bytes of each of its ids."""
-    from tokenizers import Tokenizer
-
-    with open(tokenizer_path, encoding="utf-8") as file:
-        definition = file.read()
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves; the others follow from 256 on
-    letters = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in visible)}
-    ids = Tokenizer.from_str(definition).get_vocab()
-    table = [b""] * (max(ids.values()) + 1)
-    for token, i in ids.items():
-        table[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-    return definition, table
-
-
 def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     """The bytes that each piece of a vocabulary stands for."""
     pieces = [(model.id_to_piece(i), model.is_byte(i)) for i in range(model.get_piece_size())]
     return [bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in pieces]
 
 
-class Aligner:
-    """Both tokenizers, their ids' bytes, and the parts aligned so far."""
-
-    def __init__(self, definition: str, bytes_a: list[bytes], proto: bytes):
-        self.encode_a = byte_level_encoder(definition, plain_specials=True)
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=proto)
-        self.bytes_a, self.bytes_b = bytes_a, piece_bytes(self.model)
-        self.blank = [self.model.piece_to_id("▁")]  # an empty text gets no blank, but a single one is left where a text ends with it
-        self.uncut = np.zeros(1 << 16, dtype=bool)
-        for piece in self.bytes_b:
-            for a, b in zip(piece, piece[1:]):
-                self.uncut[a << 8 | b] = True
-        self.uncut[10::256] |= self.uncut[32 << 8 | 10]  # the blank put before a part that begins with a line end must stay a piece of its own
-        self.aligned = Remembered(self._align)
-
-    def _align(self, parts: list[bytes]) -> list[Part]:
-        led = [p[:1] == b" " for p in parts]  # the vocabulary puts this blank before the part itself
-        found = self.model.encode([p[lead:].decode("utf-8", "replace") for p, lead in zip(parts, led)], num_threads=1)
-        return [self._one(p, a.tolist(), (b or self.blank) if lead else b[1:]) for p, a, b, lead in zip(parts, self.encode_a(parts), found, led)]
-
-    def _one(self, part: bytes, a: list[int], b: list[int]) -> Part:
-        if b"".join([self.bytes_a[i] for i in a]) != part or b"".join([self.bytes_b[i] for i in b]) != part:
-            return Part(0, 0, 0, "", np.zeros(0, np.int64), False)
-        groups, links = [[[a[0]], [b[0]]]], [a[0] << _SHIFT | b[0]]
-        i, j, end_a, end_b = 0, 0, len(self.bytes_a[a[0]]), len(self.bytes_b[b[0]])
-        while end_a < len(part) or end_b < len(part):
-            next_a, next_b = end_a <= end_b, end_b <= end_a
-            if next_a and next_b:
-                groups.append([[], []])
-            if next_a:
-                i += 1
-                end_a += len(self.bytes_a[a[i]])
-                groups[-1][0].append(a[i])
-            if next_b:
-                j += 1
-                end_b += len(self.bytes_b[b[j]])
-                groups[-1][1].append(b[j])
-            links.append(a[i] << _SHIFT | b[j])
-        text = ";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups])
-        return Part(len(a), len(b), len(groups), text, np.array(links, dtype=np.int64), True)
-
-    def texts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[Part]]:
-        """Like ``split``, with the alignment of each distinct part; texts without tokens have no parts."""
-        which, counts, distinct = split([b" " + t if t else t for t in texts], self.uncut)
-        parts = self.aligned(distinct)
-        bad = sums(np.array([not p.exact for p in parts], dtype=np.int64)[which], counts) > 0 if len(which) else np.zeros(len(counts), bool)
-        return which[~np.repeat(bad, counts)], np.where(bad, 0, counts), parts
-
-
-def count_pairs(texts: np.ndarray, parts: np.ndarray, links: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs and in how many texts each occurs; ``parts[i]`` stands in ``texts[i]``."""
-    pairs, place = np.unique(np.concatenate(links), return_inverse=True)
-    once = np.unique(texts * len(links) + parts)
-    numbers_of = np.split(place, np.cumsum([len(x) for x in links])[:-1])
-    found, sizes = spread(numbers_of, once % len(links))
-    each = np.unique(np.repeat(once // len(links), sizes) * len(pairs) + found)
-    counts = np.bincount(each % len(pairs), minlength=len(pairs))
-    return pairs[counts > 0], counts[counts > 0]
+def token_bytes(vocabulary: Vocabulary) -> list[bytes]:
+    """The bytes that each id of a byte-level vocabulary stands for."""
+    table = [b""] * (max(vocabulary.ids.values()) + 1)
+    for token, i in vocabulary.ids.items():
+        table[i] = token
+    return table
+
+
+def _restored(table: pa.Array, ids: list[np.ndarray], texts: list[bytes]) -> np.ndarray:
+    """Whether each text's tokens give its bytes."""
+    joined = table.take(pa.array(np.concatenate(ids)))
+    ends = np.frombuffer(joined.buffers()[1], dtype=np.int64)[np.cumsum([0, *map(len, ids)])].tolist()
+    data = memoryview(joined.buffers()[2] or b"").cast("B")
+    return np.array([data[a:b] == t for a, b, t in zip(ends, ends[1:], texts)])
+
+
+def encoded(docs: DataFrame, tokenizer_path: str, model_path: str, id_col: str, text_col: str) -> DataFrame:
+    """``(doc_id, a, b)``: each document's ids by both tokenizers as 32-bit numbers; none if either doesn't restore the text."""
+    model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    vocabulary = read_byte_level(tokenizer_path)
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(vocabulary), token_bytes(vocabulary), model.serialized_model_proto()))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, bytes_a, proto = shared.value
+        first, second = encoder(vocabulary, with_special=False), sentencepiece.SentencePieceProcessor(model_proto=proto)
+        tables = [pa.array(t, pa.large_binary()) for t in (bytes_a, piece_bytes(second))]
+        for batch in batches:
+            done = 0
+            for part in slices(batch.column(1)):
+                texts = [t.decode("utf-8", "replace") for t in part]
+                whole = [b" " + t if t else t for t in part]
+                a = [first.encode_to_numpy(" " + t if t else t).astype("<i4") for t in texts]
+                b = [np.array(ids, dtype="<i4") for ids in second.encode(texts, num_threads=1)]
+                same = _restored(tables[0], a, whole) & _restored(tables[1], b, whole)
+                columns = [pa.array([ids.tobytes() if ok else b"" for ids, ok in zip(side, same)], pa.binary()) for side in (a, b)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(part)), *columns], ["doc_id", "a", "b"])
+                done += len(part)
+
+    schema = StructType([StructField("doc_id", docs.schema[id_col].dataType), StructField("a", BinaryType()), StructField("b", BinaryType())])
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(encode, schema)
+
+
+class Aligned(NamedTuple):
+    """Consecutive documents, all in one: what the tokens' ends say about groups and links."""
+
+    a: np.ndarray
+    b: np.ndarray
+    last_a: np.ndarray  # whether a token is the last of its group
+    last_b: np.ndarray
+    links: np.ndarray  # the pair of ids that overlap, in order
+    tokens_a: np.ndarray  # tokens, links and groups before each document, and their total at the end
+    tokens_b: np.ndarray
+    links_before: np.ndarray
+    groups_before: np.ndarray
+
+
+def aligned(a: pa.Array, b: pa.Array, sizes_a: np.ndarray, sizes_b: np.ndarray) -> Aligned:
+    """Align documents given by their ids; ``sizes_*`` are the numbers of bytes of each id."""
+    sides = []
+    for column, sizes in ((a, sizes_a), (b, sizes_b)):
+        ids = np.frombuffer(b"".join(column.to_pylist()), dtype="<i4")
+        sides.append((ids, np.cumsum(sizes[ids]), np.cumsum([0, *pc.binary_length(column).to_pylist()]) // 4))
+    (ids_a, ends_a, tokens_a), (ids_b, ends_b, tokens_b) = sides
+    total = int(ends_a[-1]) if len(ends_a) else 0
+    cut_a, cut_b = np.zeros(total + 1, dtype=bool), np.zeros(total + 1, dtype=bool)
+    cut_a[ends_a], cut_b[ends_b] = True, True
+    segments = np.flatnonzero(cut_a | cut_b)  # each lies in one token of either side
+    in_a, in_b = cut_a[segments], cut_b[segments]
+    links = ids_a[np.cumsum(in_a) - in_a].astype(np.int64) << _SHIFT | ids_b[np.cumsum(in_b) - in_b]
+    bounds = np.append(0, ends_a)[tokens_a]
+    before = np.searchsorted(segments, bounds, side="right")
+    return Aligned(ids_a, ids_b, cut_b[ends_a], cut_a[ends_b], links, tokens_a, tokens_b, before, np.append(0, np.cumsum(in_a & in_b))[before])
+
+
+def group_texts(found: Aligned, table: pa.Array, second: int) -> list[bytes]:
+    """Each document's groups as text. ``table`` has each id followed by a comma and by its group's mark, from ``second`` on those of the second tokenizer."""
+    group_a, group_b = (np.cumsum(last) - last for last in (found.last_a, found.last_b))
+    first_b, past_a = np.append(0, np.flatnonzero(found.last_b) + 1), np.flatnonzero(found.last_a) + 1
+    codes = np.empty(len(found.a) + len(found.b), dtype=np.int64)
+    codes[np.arange(len(found.a)) + first_b[group_a]] = found.a * 2 + found.last_a
+    codes[np.arange(len(found.b)) + past_a[group_b]] = second + found.b * 2 + found.last_b
+    joined = table.take(pa.array(codes))
+    ends = np.frombuffer(joined.buffers()[1], dtype=np.int64)[found.tokens_a + found.tokens_b].tolist()
+    data = memoryview(joined.buffers()[2] or b"")
+    return [bytes(data[a : max(a, b - 1)]) for a, b in zip(ends, ends[1:])]
+
+
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of some ``TOKENS`` tokens; a longer document is taken whole."""
+    sizes, start = np.cumsum(pc.binary_length(batch["a"]).to_numpy(zero_copy_only=False)) // 4, 0
+    while start < len(batch):
+        end = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + TOKENS, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
 
 
 def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -154,27 +169,28 @@ def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return pairs, np.bincount(place, np.concatenate([n for _, n in found]), len(pairs)).astype(np.int64)
 
 
-def linked_pairs(docs: DataFrame, shared, text_col: str) -> DataFrame:
+def linked_pairs(ids: DataFrame, sizes) -> DataFrame:
     """``(pair, n)``: how many documents of a task link each pair; a pair may have several rows."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, held, size = Aligner(*shared.value), [], 0
-        for batch in batches:
-            for texts in slices(batch.column(0)):
-                which, counts, parts = aligner.texts(texts)
-                if len(which):
-                    held.append(count_pairs(np.repeat(np.arange(len(texts)), counts), which, [p.links for p in parts]))
-                    size += len(held[-1][0])
-                if size > _GATHERED:
-                    held = [_merged(held)]
-                    size = len(held[0][0])
-                    if size > _GATHERED // 2:
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], ["pair", "n"])
-                        held, size = [], 0
+        held, size = [], 0
+        for part in (p for batch in batches for p in parts(batch)):
+            found = aligned(part["a"], part["b"], *sizes.value)
+            pairs, place = np.unique(found.links, return_inverse=True)
+            documents = np.repeat(np.arange(len(part)), np.diff(found.links_before))
+            once = np.unique(documents * len(pairs) + place)
+            held.append((pairs, np.bincount(once % max(1, len(pairs)), minlength=len(pairs))))
+            size += len(pairs)
+            if size > _GATHERED:
+                held = [_merged(held)]
+                size = len(held[0][0])
+                if size > _GATHERED // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], ["pair", "n"])
+                    held, size = [], 0
         if held:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in _merged(held)], ["pair", "n"])
 
-    return docs.select(F.col(text_col).cast("binary").alias("text")).mapInArrow(gather, "pair long, n long")
+    return ids.select("a", "b").mapInArrow(gather, "pair long, n long")
 
 
 def _summed(table: pa.Table) -> np.ndarray:
@@ -224,34 +240,26 @@ def _blocks(pairs: DataFrame, size: int) -> list[tuple[int, int]]:
     return [(a, b) for a, b in ranges]
 
 
-ALIGNED = "struct<n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, n_best: bigint, count_sum: bigint, groups: string>"
-
-
-def _looked_up(shared, counts) -> Column:
-    """Function of a text column that aligns texts again and looks their pairs up in one block of counts."""
-    held: list[Aligner] = []
+def look_up(ids: DataFrame, sizes, counts, with_groups: bool) -> DataFrame:
+    """Align again and look the pairs up in one block of counts; the groups are written out on demand."""
 
-    @F.arrow_udf(ALIGNED)
-    def of(column: pa.Array) -> pa.Array:
-        if not held:
-            held.append(Aligner(*shared.value))
-        table = Counts(*counts.value)
-        columns: list[list] = [[] for _ in range(7)]
-        for texts in slices(column):
-            which, sizes, parts = held[0].texts(texts)
-            links, n_links = spread([p.links for p in parts], np.arange(len(parts)))
-            at = numbers(table.hash, links)
-            known = (at >= 0) & (table.keys[at] == links) if len(table.keys) else np.zeros(len(links), bool)
-            found = np.where(known, at, 0)
-            of_links = [np.where(known, table.best[found], False), np.where(known, table.counts[found], 0)] if len(table.keys) else [np.zeros(len(links), np.int64)] * 2
-            of_parts = [np.array([p[i] for p in parts], dtype=np.int64) for i in range(3)] + [n_links] + [sums(x.astype(np.int64), n_links) for x in of_links]
-            for values, part_values in zip(columns, of_parts):
-                values.extend(sums(part_values[which], sizes) if len(which) else np.zeros(len(sizes), np.int64))
-            ends = np.cumsum(sizes).tolist()
-            columns[6].extend(";".join([parts[i].groups for i in which[a:b].tolist()]) for a, b in zip([0, *ends], ends))
-        return pa.StructArray.from_arrays([*[pa.array(c, pa.int64()) for c in columns[:6]], pa.array(columns[6], pa.string())], ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, (sizes_a, sizes_b) = Counts(*counts.value), sizes.value
+        marks = pa.array([f"{i}{m}" for side, end in ((sizes_a, "|"), (sizes_b, ";")) for i in range(len(side)) for m in (",", end)], pa.large_string()) if with_groups else None
+        for part in (p for batch in batches for p in parts(batch)):
+            found = aligned(part["a"], part["b"], sizes_a, sizes_b)
+            pairs, place = np.unique(found.links, return_inverse=True)
+            at = np.maximum(numbers(table.hash, pairs), 0)
+            known = table.keys[at] == pairs if len(table.keys) else np.zeros(len(pairs), dtype=bool)
+            of_pairs = [np.where(known, x[at], 0) if len(x) else known for x in (table.best, table.counts)]
+            sums = [np.diff(np.append(0, np.cumsum(x[place], dtype=np.int64))[found.links_before]) for x in of_pairs]
+            totals = [np.diff(x) for x in (found.tokens_a, found.tokens_b, found.groups_before, found.links_before)]
+            groups = pa.array(group_texts(found, marks, 2 * len(sizes_a)) if with_groups else [None] * len(part), pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["row"], *map(pa.array, totals + sums), groups], [f.name for f in schema])
 
-    return of
+    whole = ["row", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    schema = StructType([ids.schema["doc_id"], *[StructField(c, LongType()) for c in whole], StructField("groups", StringType())])
+    return ids.mapInArrow(find, schema)
 
 
 def align(docs: DataFrame, tokenizer_path: str, model_path: str, id_col: str = "doc_id", text_col: str = "text", pairs_at_once: int = PAIRS) -> DataFrame:
@@ -263,26 +271,23 @@ def align(docs: DataFrame, tokenizer_path: str, model_path: str, id_col: str = "
     up; ``groups``, ids as ``a1,a2|b1;a3|b2,b3``.
     """
     spark = docs.sparkSession
-    with open(model_path, "rb") as file:
-        proto = file.read()
-    shared = spark.sparkContext.broadcast((*byte_level_bytes(tokenizer_path), proto))
-    pairs = write_table(linked_pairs(docs, shared, text_col), scratch_path(spark, "pairs"))
-    text, blocks, more = F.col(text_col).cast("binary"), _blocks(pairs, pairs_at_once), []
-    none = Counts([], *[np.zeros(0, np.int64)] * 3)
+    tables = token_bytes(read_byte_level(tokenizer_path)), piece_bytes(sentencepiece.SentencePieceProcessor(model_file=model_path))
+    sizes = spark.sparkContext.broadcast([np.array([len(t) for t in table]) for table in tables])
+    ids = encoded(docs, tokenizer_path, model_path, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    ids = write_table(ids, scratch_path(spark, "ids"))
+    pairs = write_table(linked_pairs(ids, sizes), scratch_path(spark, "pairs"))
+    blocks, more = _blocks(pairs, pairs_at_once), []
 
-    def counted(block: tuple[int, int]) -> Counts:
-        return count_block(pairs.where(F.shiftright("pair", _SHIFT).between(block[0], block[1] - 1)))
+    def counted(block: tuple[int, int]):
+        return spark.sparkContext.broadcast(tuple(count_block(pairs.where(F.shiftright("pair", _SHIFT).between(block[0], block[1] - 1)))))
 
-    # counts depend on the text alone, so those of further blocks are joined by its digest
     for block in blocks[1:]:
-        counts = spark.sparkContext.broadcast(tuple(counted(block)))
-        part = docs.select(F.sha2(text, 256).alias("digest"), _looked_up(shared, counts)(text).alias("found"))
-        more.append(write_table(part.select("digest", "found.n_best", "found.count_sum").distinct(), scratch_path(spark, "counts")))
+        counts = counted(block)
+        more.append(write_table(look_up(ids, sizes, counts, with_groups=False).select("row", "n_best", "count_sum"), scratch_path(spark, "counts")))
         counts.destroy()
-    counts = spark.sparkContext.broadcast(tuple(counted(blocks[0]) if blocks else none))
-    aligned = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), _looked_up(shared, counts)(text).alias("found"))
-    if not more:
-        return aligned.select("doc_id", "found.*")
-    rest = reduce(DataFrame.union, more).groupBy("digest").agg(F.sum("n_best").alias("more_best"), F.sum("count_sum").alias("more_sum"))
-    joined = aligned.select("doc_id", F.sha2("text", 256).alias("digest"), "found.*").join(rest, "digest", "left").na.fill(0, ["more_best", "more_sum"])
-    return joined.select("doc_id", "n_a", "n_b", "n_groups", "n_links", (F.col("n_best") + F.col("more_best")).alias("n_best"), (F.col("count_sum") + F.col("more_sum")).alias("count_sum"), "groups")
+    counts = counted(blocks[0]) if blocks else spark.sparkContext.broadcast(([], *[np.zeros(0, np.int64)] * 3))
+    found = look_up(ids, sizes, counts, with_groups=True)
+    if more:
+        rest = reduce(DataFrame.union, more).groupBy("row").agg(F.sum("n_best").alias("more_best"), F.sum("count_sum").alias("more_sum"))
+        found = found.join(rest, "row").withColumns({"n_best": F.col("n_best") + F.col("more_best"), "count_sum": F.col("count_sum") + F.col("more_sum")})
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronscope.llm.tokens import Remembered, byte_level_encoder, slices, split, spread, sums
+from patronscope.llm.tokens import encoder, read_byte_level
 from patronscope.session import scratch_path
 from patronscope.sources.tables import write_table
 
@@ -94,27 +94,21 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, id_col: s
     ``start`` counts the document's tokens before the piece; the checksum is
     taken over the ids as little-endian unsigned 32-bit numbers.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    held: list[Remembered] = []
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(read_byte_level(tokenizer_path)))
+    held: list = []
 
     @F.arrow_udf(_PIECES)
     def of(texts: pa.Array) -> pa.Array:
         if not held:
-            held.append(Remembered(byte_level_encoder(shared.value, plain_specials=False)))
+            held.append(encoder(shared.value, with_special=True))
         found = []
-        for part in slices(texts):
-            which, counts, distinct = split(part)
-            ids, sizes = spread(held[0](distinct), which)
-            ends = np.cumsum(sums(sizes, counts)).tolist()
-            data = ids.astype("<u4")
-            for begin, end in zip([0, *ends], ends):
-                own = np.append(data[begin:end], np.uint32(END)).astype("<u4")
-                starts = [0, *range(len(own) % capacity or capacity, len(own), capacity)]
-                found.append([{"start": a, "length": b - a, "ids_crc32": zlib.crc32(own[a:b].tobytes())} for a, b in zip(starts, [*starts[1:], len(own)])])
+        for text in texts:
+            ids = np.append(held[0].encode_to_numpy(text.as_py() or "", allowed_special="all"), END).astype("<u4")
+            starts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
+            found.append([{"start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b])} for a, b in zip(starts, [*starts[1:], len(ids)])])
         return pa.array(found, _PIECES_ARROW)
 
-    pieces = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(of(F.col(text_col).cast("binary"))).alias("piece", "cut"))
+    pieces = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(of(F.col(text_col))).alias("piece", "cut"))
     return pieces.select("doc_id", "piece", "cut.*")
 
 

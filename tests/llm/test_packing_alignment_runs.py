@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from patronscope.llm import alignment, packing, perfect_hash, queries
 from patronscope.llm.repeats import periodic_runs
+from patronscope.llm.tokens import encoder, read_byte_level
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -65,6 +66,16 @@ def test_packing_cuts_as_the_tokenizer_does_and_fills_sequences(docs, texts):
     assert len(sequences) <= total // 512 + 3
 
 
+def test_ids_are_those_of_the_tokenizers_library():
+    texts = [*filter(None, ODD_TEXTS), *[f"a{chr(i)}b {chr(i)} 1{chr(i)}2" for i in range(1, 0x3100)], " " * 50_000 + "x", "é" * 20_000]
+    for with_special in (True, False):
+        tokenizer = Tokenizer.from_file(BYTE_LEVEL)
+        tokenizer.encode_special_tokens = not with_special
+        own = encoder(read_byte_level(BYTE_LEVEL), with_special)
+        for text, expected in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            assert own.encode_to_numpy(text, allowed_special="all").tolist() == expected.ids
+
+
 def test_plan_equals_best_fit_over_single_pieces():
     pick = random.Random(3)
     for _ in range(200):
@@ -89,7 +100,7 @@ def test_plan_equals_best_fit_over_single_pieces():
 def both_tokenizers():
     byte_level, model = Tokenizer.from_file(BYTE_LEVEL), sentencepiece.SentencePieceProcessor(model_file=PIECES)
     byte_level.encode_special_tokens = True
-    return byte_level, model, alignment.byte_level_bytes(BYTE_LEVEL)[1], alignment.piece_bytes(model)
+    return byte_level, model, alignment.token_bytes(read_byte_level(BYTE_LEVEL)), alignment.piece_bytes(model)
 
 
 @cache
