@@ -44,7 +44,7 @@ PAIRS = 1 << 22
 #: Vectors that are added up at most, and the branches they are added up in first.
 VECTORS, BRANCHES = 1024, 32
 #: Tokens that are aligned at a time.
-TOKENS = 1 << 20
+TOKENS = 1 << 18
 #: Pairs that a task gathers before it passes them on.
 _GATHERED = 1 << 20
 #: Entries of a count vector that travel as one row.
@@ -76,6 +76,11 @@ def token_bytes(vocabulary: Vocabulary) -> list[bytes]:
     return table
 
 
+def _width(table) -> np.dtype:
+    """The smallest unsigned type that holds every id of a vocabulary."""
+    return np.min_scalar_type(len(table))
+
+
 def _restored(table: pa.Array, ids: list[np.ndarray], texts: list[bytes]) -> np.ndarray:
     """Whether each text's tokens give its bytes."""
     joined = table.take(pa.array(np.concatenate(ids)))
@@ -85,7 +90,7 @@ def _restored(table: pa.Array, ids: list[np.ndarray], texts: list[bytes]) -> np.
 
 
 def encoded(docs: DataFrame, tokenizer_path: str, model_path: str, id_col: str, text_col: str) -> DataFrame:
-    """``(doc_id, a, b)``: each document's ids by both tokenizers as 32-bit numbers; none if either doesn't restore the text."""
+    """``(doc_id, a, b)``: each document's ids by both tokenizers as packed numbers; none if either doesn't restore the text."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     vocabulary = read_byte_level(tokenizer_path)
     shared = docs.sparkSession.sparkContext.broadcast((tuple(vocabulary), token_bytes(vocabulary), model.serialized_model_proto()))
@@ -99,8 +104,8 @@ def encoded(docs: DataFrame, tokenizer_path: str, model_path: str, id_col: str,
             for part in slices(batch.column(1)):
                 texts = [t.decode("utf-8", "replace") for t in part]
                 whole = [b" " + t if t else t for t in part]
-                a = [first.encode_to_numpy(" " + t if t else t).astype("<i4") for t in texts]
-                b = [np.array(ids, dtype="<i4") for ids in second.encode(texts, num_threads=1)]
+                a = [first.encode_to_numpy(" " + t if t else t).astype(_width(tables[0])) for t in texts]
+                b = [np.array(ids, dtype=_width(tables[1])) for ids in second.encode(texts, num_threads=1)]
                 same = _restored(tables[0], a, whole) & _restored(tables[1], b, whole)
                 columns = [pa.array([ids.tobytes() if ok else b"" for ids, ok in zip(side, same)], pa.binary()) for side in (a, b)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(part)), *columns], ["doc_id", "a", "b"])
@@ -128,15 +133,15 @@ def aligned(a: pa.Array, b: pa.Array, sizes_a: np.ndarray, sizes_b: np.ndarray)
     """Align documents given by their ids; ``sizes_*`` are the numbers of bytes of each id."""
     sides = []
     for column, sizes in ((a, sizes_a), (b, sizes_b)):
-        ids = np.frombuffer(b"".join(column.to_pylist()), dtype="<i4")
-        sides.append((ids, np.cumsum(sizes[ids]), np.cumsum([0, *pc.binary_length(column).to_pylist()]) // 4))
+        ids = np.frombuffer(b"".join(column.to_pylist()), dtype=_width(sizes))
+        sides.append((ids, np.cumsum(sizes[ids]), np.cumsum([0, *pc.binary_length(column).to_pylist()]) // ids.itemsize))
     (ids_a, ends_a, tokens_a), (ids_b, ends_b, tokens_b) = sides
     total = int(ends_a[-1]) if len(ends_a) else 0
     cut_a, cut_b = np.zeros(total + 1, dtype=bool), np.zeros(total + 1, dtype=bool)
     cut_a[ends_a], cut_b[ends_b] = True, True
     segments = np.flatnonzero(cut_a | cut_b)  # each lies in one token of either side
     in_a, in_b = cut_a[segments], cut_b[segments]
-    links = ids_a[np.cumsum(in_a) - in_a].astype(np.int64) << _SHIFT | ids_b[np.cumsum(in_b) - in_b]
+    links = ids_a[np.cumsum(in_a) - in_a].astype(np.int64) << _SHIFT | ids_b[np.cumsum(in_b) - in_b].astype(np.int64)
     bounds = np.append(0, ends_a)[tokens_a]
     before = np.searchsorted(segments, bounds, side="right")
     return Aligned(ids_a, ids_b, cut_b[ends_a], cut_a[ends_b], links, tokens_a, tokens_b, before, np.append(0, np.cumsum(in_a & in_b))[before])
@@ -147,8 +152,8 @@ def group_texts(found: Aligned, table: pa.Array, second: int) -> list[bytes]:
     group_a, group_b = (np.cumsum(last) - last for last in (found.last_a, found.last_b))
     first_b, past_a = np.append(0, np.flatnonzero(found.last_b) + 1), np.flatnonzero(found.last_a) + 1
     codes = np.empty(len(found.a) + len(found.b), dtype=np.int64)
-    codes[np.arange(len(found.a)) + first_b[group_a]] = found.a * 2 + found.last_a
-    codes[np.arange(len(found.b)) + past_a[group_b]] = second + found.b * 2 + found.last_b
+    codes[np.arange(len(found.a)) + first_b[group_a]] = found.a.astype(np.int64) * 2 + found.last_a
+    codes[np.arange(len(found.b)) + past_a[group_b]] = second + found.b.astype(np.int64) * 2 + found.last_b
     joined = table.take(pa.array(codes))
     ends = np.frombuffer(joined.buffers()[1], dtype=np.int64)[found.tokens_a + found.tokens_b].tolist()
     data = memoryview(joined.buffers()[2] or b"")
@@ -156,8 +161,8 @@ def group_texts(found: Aligned, table: pa.Array, second: int) -> list[bytes]:
 
 
 def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of some ``TOKENS`` tokens; a longer document is taken whole."""
-    sizes, start = np.cumsum(pc.binary_length(batch["a"]).to_numpy(zero_copy_only=False)) // 4, 0
+    """The batch in parts of some ``TOKENS`` tokens at most; a longer document is taken whole."""
+    sizes, start = np.cumsum(pc.binary_length(batch["a"]).to_numpy(zero_copy_only=False)) // 2, 0
     while start < len(batch):
         end = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + TOKENS, side="right")))
         yield batch.slice(start, end - start)

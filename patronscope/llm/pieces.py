@@ -39,6 +39,8 @@ BYTE_PENALTY = 10.0
 _SLICE = 1 << 23
 #: Bytes of distinct parts that one Viterbi pass takes.
 _PASS = 1 << 20
+#: Bytes of a part that is searched alone.
+_LONG = 1 << 12
 
 ENCODED = "struct<piece_ids: array<int>, score: double, alternatives: array<struct<score: double, edits: array<struct<at: int, replaced: int, piece_ids: array<int>>>>>>"
 _EDIT = pa.struct([("at", pa.int32()), ("replaced", pa.int32()), ("piece_ids", pa.list_(pa.int32()))])
@@ -175,6 +177,8 @@ class Lattice:
                 if -1 in node:
                     arcs[end + 1].append((start, node[-1]))
                     forward[end + 1] = max(forward[end + 1], forward[start] + node[-1][1])
+        # among equal scores, rounded as sums in another order differ in the last digits, the newest path goes first:
+        # it is nearest to the start, so a text of one repeated letter doesn't have all its equal paths explored
         found, queue, order = [], [(-forward[size], 0, size, 0.0, None)], 0
         while queue and len(found) < n:
             _, _, at, behind, path = heappop(queue)
@@ -186,16 +190,23 @@ class Lattice:
                 found.append((behind, ids))
                 continue
             for start, (piece, score) in arcs[at]:
-                order += 1
-                heappush(queue, (-(forward[start] + score + behind), order, start, score + behind, (piece, path)))
+                order -= 1
+                heappush(queue, (-round(forward[start] + score + behind, 6), order, start, score + behind, (piece, path)))
         return found
 
 
 def _all_paths(lattice: Lattice, data: np.ndarray, offsets: np.ndarray) -> Paths:
-    """Viterbi passes over any number of parts."""
+    """Viterbi passes over any number of parts. They take a step per byte of the longest part, so very long parts are searched alone."""
     found, a = [], 0
+    long = [*np.flatnonzero(np.diff(offsets) > _LONG).tolist(), len(offsets)]
     while a < len(offsets) - 1:
-        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + _PASS, side="right")) - 1)
+        if a == long[0]:
+            (score, ids), *others = lattice.best(data[offsets[a] : offsets[a + 1]].tobytes(), 2)
+            lead = score - others[0][0] if others else np.inf
+            found.append(Paths(np.array(ids, dtype=np.int32), np.array([len(ids)]), np.array([score]), np.array([lead])))
+            a = long.pop(0) + 1
+            continue
+        b = min(long[0], max(a + 1, int(np.searchsorted(offsets, offsets[a] + _PASS, side="right")) - 1))
         found.append(lattice.viterbi(data[offsets[a] : offsets[b]], offsets[a:b] - offsets[a], np.diff(offsets[a : b + 1])))
         a = b
     return Paths(*map(np.concatenate, zip(*found)))

@@ -109,4 +109,4 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, i
     found = near_duplicates(docs, shingle, distance, id_col, text_col)
     surplus = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(id_col)).distinct()
     surplus = write_table(surplus, scratch_path(docs.sparkSession, "surplus"))
-    return docs.join(surplus, id_col, "left_anti").select(docs.columns)
+    return docs.join(surplus, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

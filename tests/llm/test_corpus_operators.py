@@ -6,6 +6,7 @@ import base64
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -201,6 +202,36 @@ def test_pieces_restore_texts_and_equal_whole_search(spark):
         assert np.allclose(whole, [scores[0], *[o["score"] for o in others[0]]])
 
 
+def test_best_segmentations_equal_a_full_enumeration():
+    lattice = pieces.Lattice(pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+
+    def everything(text, at=0):
+        if at == len(text):
+            yield 0.0
+        node = lattice.tree
+        for end in range(at, len(text)):
+            node = node.get(text[end])
+            if node is None:
+                break
+            if -1 in node:
+                yield from (node[-1][1] + rest for rest in everything(text, end + 1))
+
+    for text in ("letters", "aaaaaaa", "a b", "ünder", "    ", "x=-1;"):
+        _, _, scores, others = pieces.encode_texts(lattice, [text.encode()], 3)
+        best = sorted(everything(b" " + text.encode()), reverse=True)[:3]
+        assert np.allclose([scores[0], *[o["score"] for o in others[0]]], best)
+
+
+@pytest.mark.parametrize("text", [" " * 100_000, "x" * 100_000, "-" * 100_000, "ab" * 5000 + " word" * 1000])
+def test_long_runs_of_one_letter_end_soon(text):
+    lattice = pieces.Lattice(pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    started = time.process_time()
+    ids, counts, scores, others = pieces.encode_texts(lattice, [text.encode()], 3)
+    assert time.process_time() - started < 30 and len(others[0]) == 2 and scores[0] >= others[0][0]["score"] - 1e-6
+    spelled = {i: t for i, t, _ in pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))}
+    assert b"".join(spelled[i] for i in ids.tolist()) == b" " + text.encode()
+
+
 def test_pipeline_returns_the_next_best_segmentations(spark):
     docs = spark.createDataFrame([(1, prose(1, 8), "en", "web")], "doc_id long, text string, lang string, source string")
     row = corpus_pipeline.to_pieces(spark, docs, "").first()
