@@ -154,6 +154,18 @@ def privacy_name_reasons(n: str) -> Column:
     return F.expr(sql)
 
 
+def names_personal_data(n: str) -> Column:
+    """Whether any hint in the normalised name marks personal, sensitive or health data; business metrics are exempt."""
+    tokens, business = f"split({n}, '_')", _any_contains_sql(n, vocab.BEHAVIOURAL_BUSINESS_HINTS)
+    direct = _any_contains_sql(n, sorted(set(vocab.DIRECT_PII_HINTS) - set(vocab.CONTACT_PII_HINTS)))
+    person = f"({n} IN {_in(vocab.PERSON_NAME_HINTS)} OR {_any_contains_sql(n, vocab.PERSON_NAME_PARTS)})"
+    context = f"(array_contains({tokens}, 'name') AND arrays_overlap({tokens}, array{_in(vocab.PERSON_CONTEXT_HINTS)}))"
+    special = _any_contains_sql(n, vocab.SPECIAL_CATEGORY_HINTS)
+    hinted = _any_contains_sql(n, sorted({*vocab.CONTACT_PII_HINTS, *vocab.SENSITIVE_NAME_HINTS}))
+    found = f"({direct} OR {person} OR {context} OR {special} OR array_contains({tokens}, 'health') OR ({hinted} AND NOT {business}))"
+    return F.expr(f"{found} AND NOT {n} IN {_in(vocab.BUSINESS_HEALTH_HINTS)}")
+
+
 def latest_edits(overrides: DataFrame) -> DataFrame:
     """Per (dataset, normalised column key): the edit with the latest edited_at.
 

@@ -249,13 +249,13 @@ def column_stats(df: DataFrame, dataset: str, sample_k: int = 5, mode_k: int = 5
 def long_stats(cells: DataFrame, keys: list[str], name_col: str, row_counts: DataFrame) -> DataFrame:
     """Statistics per key of long-form text cells ``(keys..., name_col, v)``; lazy.
 
-    ``row_counts`` gives ``n_rows`` per key. All values are text (as in
-    uploaded CSV files); the result has the columns ``field_flags`` expects.
+    ``row_counts`` gives ``name_col`` and ``n_rows`` per key, also for keys
+    without cells. All values are text (as in uploaded CSV files); the result
+    has the columns ``field_flags`` expects.
     """
-    names = cells.select(*keys, name_col).distinct()
     vf = cells.where(F.col("v").isNotNull()).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("n"))
     st, _ = frequency_stats(vf, keys)
-    out = names.join(row_counts, keys).join(st, keys, "left")
+    out = row_counts.join(st, keys, "left")
     return out.select(
         *keys,
         F.col(name_col).alias("column_name"),

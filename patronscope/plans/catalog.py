@@ -347,11 +347,10 @@ def fuzzy_roles(names: DataFrame) -> DataFrame:
 
 def column_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """(dataset, column_name) of the warehouse tables and of uploaded headers."""
-    from patronscope.plans.uploads import upload_cells_frame
-
     rows = [(t, c) for t in WAREHOUSE_TABLES for c in inputs.read_table(spark, base_dir, t).columns]
     schema_names = spark.createDataFrame(rows, "dataset string, column_name string")
-    headers = upload_cells_frame(spark, base_dir).select("dataset", "column_name").distinct()
+    files = decoded_files(inputs.read_table(spark, base_dir, inputs.UPLOADS))
+    headers = header_names(files).join(files.select("file_id", "dataset"), "file_id").select("dataset", "column_name").distinct()
     return schema_names.unionByName(headers)
 
 

@@ -17,7 +17,7 @@ from patronscope.operators.stats import long_values, quantiles_by_measure
 from patronscope.operators.topk import top_k_per_group
 from patronscope.plans import inputs
 from patronscope.plans.catalog import confirmed_mapping
-from patronscope.plans.scoring import segment_label
+from patronscope.plans.scoring import numeric_columns as columns_of_numbers, segment_label
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -240,9 +240,9 @@ def psychographic_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return _counts_and_means(cur, cols, 15, with_median=False).drop("median")
 
 
-# Firmographic and buying-committee fields of the account book profiled for the ideal customer profile.
+# Firmographic and buying-committee fields of the account book, as they describe the ideal customer.
 ACCOUNT_ICP_FIELDS = [
-    "industry", "company_size", "employee_count", "annual_revenue", "account_health_score", "decision_role",
+    "account_id", "mrr", "industry", "company_size", "employee_count", "annual_revenue", "account_health_score", "decision_role",
     "job_title", "seniority", "technology_stack", "contract_value", "renewal_date",
 ]
 
@@ -254,8 +254,12 @@ def b2b_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def firmographic_profile(accounts: DataFrame, fields: list[str]) -> DataFrame:
-    """Mean and median per numeric field (rank 1) and the top 15 values per text field."""
-    return _counts_and_means(accounts, fields, 15, with_median=True)
+    """Mean and median per numeric field (rank 1) and the top 15 values per text field.
+
+    Text of which most values read as numbers, such as money, counts as numeric.
+    """
+    numbers = {c: numeric_value(F.col(f"`{c}`"), accounts.schema[c].dataType) for c in columns_of_numbers(accounts, fields)}
+    return _counts_and_means(accounts.withColumns(numbers), fields, 15, with_median=True).withColumn("n", F.when(F.col("kind") == "count", F.col("n")))
 
 
 # Funnel stage of each role (awareness to retention).
@@ -274,7 +278,6 @@ FUNNEL_ROLE_STAGES = {
     "loyalty": "Retention",
     "subscription": "Retention",
 }
-CONFIDENT_ROLE = 0.5
 
 
 def funnel_signal_rows(df: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
@@ -295,11 +298,11 @@ def funnel_signal_rows(df: DataFrame, fields: list[tuple[str, str]]) -> DataFram
 
 
 def funnel_signals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Funnel stage and average signal of each confidently mapped field of current customers."""
+    """Funnel stage and average signal of each mapped field of current customers."""
     cur = normalise_nulls(inputs.current_profiles(spark, base_dir))
     mapping = confirmed_mapping(spark, base_dir, inputs.PROFILES)
     fields = [
         (FUNNEL_ROLE_STAGES[f.role], f.column) for f in mapping
-        if f.role in FUNNEL_ROLE_STAGES and f.column in cur.columns and f.confidence >= CONFIDENT_ROLE
+        if f.role in FUNNEL_ROLE_STAGES and f.column in cur.columns
     ]
     return funnel_signal_rows(cur, fields)

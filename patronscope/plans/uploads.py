@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronscope.functions.text import null_if_token
+from patronscope.operators import uploaded
 from patronscope.operators.profiling import field_flags, long_stats
 from patronscope.plans import inputs
 from patronscope.plans.catalog import suggest
@@ -36,11 +37,36 @@ def rejected_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.where("rejected").select("file_id", "dataset", "file_name")
 
 
-def profile_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Profile flags and suggestions per key of long-form cells (null markers removed)."""
-    nn = cells.select(*keys, "column_name", null_if_token(F.col("value")).alias("v"))
-    counts = nn.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-    return suggest(field_flags(long_stats(nn, keys, "column_name", counts)))
+def clean_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data rows of every decodable file with null markers removed: file_id, dataset, header, row_no, values.
+
+    Written once per version of the uploads, so later jobs don't decode again.
+    """
+
+    def build(path: str) -> None:
+        rows = U.file_rows(U.decoded_files(upload_files(spark, base_dir)))
+        values = F.transform(F.sequence(F.lit(1), F.size("header")), lambda i: null_if_token(F.when(i <= F.size("fields"), F.element_at("fields", i))))
+        rows.select("file_id", "dataset", "header", "row_no", values.alias("values")).write.mode("overwrite").parquet(path)
+
+    return spark.read.parquet(inputs.artifact(spark, base_dir, [inputs.UPLOADS], "upload_rows", build))
+
+
+def clean_cells(rows: DataFrame) -> DataFrame:
+    """``clean_rows`` as (file_id, row_no, column_ordinal, v)."""
+    return rows.select("file_id", "row_no", F.posexplode("values").alias("at", "v")).select("file_id", "row_no", (F.col("at") + 1).alias("column_ordinal"), "v")
+
+
+def column_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics and flags of every column of every decodable file, files without data rows included."""
+
+    def build(path: str) -> None:
+        rows = clean_rows(spark, base_dir)
+        headers = U.header_names(U.decoded_files(upload_files(spark, base_dir)))
+        counts = headers.join(rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows")), "file_id", "left").na.fill(0, ["n_rows"])
+        stats = long_stats(clean_cells(rows), ["file_id", "column_ordinal"], "column_name", counts)
+        field_flags(stats).write.mode("overwrite").parquet(path)
+
+    return spark.read.parquet(inputs.artifact(spark, base_dir, [inputs.UPLOADS], "upload_columns", build))
 
 
 def upload_field_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,8 +74,7 @@ def upload_field_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Stores the catalogue with the rejected (undecodable) files as a side output.
     """
-    cells = upload_cells_frame(spark, base_dir)
-    prof = profile_cells(cells, ["file_id", "column_ordinal"])
+    prof = suggest(column_profiles(spark, base_dir))
     datasets = upload_files(spark, base_dir).select("file_id", "dataset")
     table = prof.join(datasets, "file_id").select(
         "file_id",
@@ -69,5 +94,36 @@ def upload_field_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upload_dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Suggestions per (upload dataset, column name) across all files of the dataset."""
-    cells = upload_cells_frame(spark, base_dir).withColumn("header", F.col("column_name"))
-    return profile_cells(cells, ["dataset", "header"]).drop("header")
+    cells = upload_cells_frame(spark, base_dir).select("dataset", F.col("column_name").alias("header"), "column_name", null_if_token(F.col("value")).alias("v"))
+    counts = cells.groupBy("dataset", "header", "column_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    return suggest(field_flags(long_stats(cells, ["dataset", "header"], "column_name", counts))).drop("header")
+
+
+def upload_privacy_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which columns of uploaded files hold personal data and stay out of reports.
+
+    The excluded columns and the files to warn about are stored next to it.
+    """
+    gate = inputs.publish(uploaded.privacy_gate(column_profiles(spark, base_dir)), "upload_privacy")
+    inputs.publish(gate.where("excluded").select("file_id", "column_ordinal", "column_name"), "excluded_columns")
+    inputs.publish(gate.where("file_warning").select("file_id").distinct(), "files_with_personal_data")
+    return gate
+
+
+def upload_profile_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data-quality issues of every column of every uploaded file."""
+    return uploaded.quality_issues(clean_rows(spark, base_dir), column_profiles(spark, base_dir))
+
+
+def upload_identity_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same person across all uploaded files, by shared e-mail addresses and customer ids."""
+    return uploaded.identity_links(clean_rows(spark, base_dir))
+
+
+def upload_scoring_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record of every uploaded file with a record id, segment, scores and persona; stored with a summary per file."""
+    datasets = upload_files(spark, base_dir).select("file_id", "dataset")
+    roles = inputs.publish(uploaded.column_roles(column_profiles(spark, base_dir), datasets, inputs.overrides(spark, base_dir)), "upload_roles")
+    scored = inputs.publish(uploaded.score_records(clean_rows(spark, base_dir), roles), "scored_uploads")
+    inputs.publish(uploaded.file_summaries(scored), "upload_summaries")
+    return scored

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronscope.operators import personas as P
 from patronscope.operators.ml import FeatureSpec, assemble, fit_preparation
 from patronscope.operators.stats import long_values, quantiles_by_measure
-from patronscope.plans import coverage, inputs, runs
+from patronscope.plans import coverage, explore, inputs, runs
 from patronscope.plans.models import account_segments
 from patronscope.plans.scoring import numeric_columns
 from patronscope.sources.uploads import decoded_files, header_names
@@ -74,3 +74,16 @@ def test_headers_of_files_without_rows_count(spark):
     files = spark.createDataFrame([(1, "a", "a.csv", b"Full Name, Age\n"), (2, "b", "b.csv", b"x\n1\n")], "file_id long, dataset string, file_name string, content binary")
     found = header_names(decoded_files(files)).collect()
     assert sorted(map(tuple, found)) == [(1, 1, "Full Name"), (1, 2, "Age"), (2, 1, "x")]
+
+
+def test_evidence_names_the_scores_behind_the_persona(spark):
+    rows = [("At-Risk Valuable Customer", 81.0, 30.0, 77.0), ("General Nurture Customer", 50.0, None, 20.0)]
+    found = spark.createDataFrame(rows, "persona string, value_score double, engagement_score double, risk_score_raw double")
+    texts = [r.e for r in found.select(P.evidence(F.col("persona"), found.columns).alias("e")).collect()]
+    assert texts == ["value 81, risk 77", "value 50, engagement unknown"]
+
+
+def test_account_numbers_and_weak_roles_are_profiled(spark, sf_mid):
+    fields = {(r.field, r.kind) for r in explore.b2b_profile(spark, sf_mid).collect()}
+    assert {("contract_value", "stats"), ("mrr", "stats"), ("account_id", "count"), ("company_size", "count")} <= fields
+    assert "marketing_opt_in" in {r.field for r in explore.funnel_signals(spark, sf_mid).collect()}
