@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from patronscope.functions.numbers import parse_number, response_flag
 from patronscope.operators import touches as T
+from patronscope.operators.attribution import attribution
+from patronscope.operators.forecast import repurchase_forecast
 from patronscope.plans import inputs
 from patronscope.plans.customers import rfm_frame
+from patronscope.session import scratch_path
 
 
 def touchpoint_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,3 +90,16 @@ def customer_360_build(spark: SparkSession, base_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many customers of each first-purchase month buy again in later months, and what they spend."""
     return T.cohort_retention(inputs.touches(spark, base_dir))
+
+
+def campaign_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase revenue credited to the campaigns that reached the customer before: first touch, last touch, equal shares."""
+    return attribution(inputs.touches(spark, base_dir), inputs.campaigns(spark, base_dir))
+
+
+def repurchase_forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every buyer is to buy again within 90 days, tested on the last 90 days.
+
+    Stores the fitted models, the quality of the test and the forecasts.
+    """
+    return repurchase_forecast(inputs.touches(spark, base_dir), scratch_path(spark, "repurchase_forecast"))

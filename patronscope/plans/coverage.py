@@ -119,8 +119,12 @@ def _listed(roles: Column) -> Column:
 
 def collection_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each pillar a dataset lacks or covers only by proxy: the fields that would fill it."""
-    mapping = effective(spark, base_dir)
-    gaps = coverage(mapping).where(F.col("depth").isin("not available", "proxy only"))
+    return suggestions(coverage(effective(spark, base_dir)))
+
+
+def suggestions(covered: DataFrame) -> DataFrame:
+    """The fields that would fill each gap of a ``coverage`` table."""
+    gaps = covered.where(F.col("depth").isin("not available", "proxy only"))
     roles = F.create_map(*[x for p, r in vocab.PILLARS.items() for x in (F.lit(p), _role_array(r))])
     return gaps.select("dataset", "pillar", "depth", F.concat(F.lit("Fields to add: "), _listed(roles[F.col("pillar")])).alias("suggestion"))
 
@@ -128,16 +132,16 @@ def collection_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
 _VALUE = ["monetary_value", "avg_order_value", "clv_or_ltv", "contract_value"]
 #: Per analysis the role sets it needs; one role of each set must be mapped.
 ANALYSES = {
-    "Exploratory data analysis": [],
+    "EDA and association diagnostics": [vocab.BEHAVIOURAL_ROLES],
     "RFM value-lifecycle analysis": [_VALUE, ["purchase_frequency", "loyalty", "tenure"], ["recency"]],
-    "Existing segment profiling and ranking": [["existing_segment"]],
-    "Behavioural, digital and transactional profiling": [vocab.BEHAVIOURAL_ROLES],
+    "Existing segment profiling and data-based ranking": [["existing_segment"]],
+    "Behavioural, digital, and transactional profiling": [vocab.BEHAVIOURAL_ROLES],
     "Engagement and funnel analysis": [["engagement", "session_activity", "page_view", "click_activity", "email_engagement"]],
-    "Risk, friction and negative persona analysis": [["risk_or_friction", "recency", "cart_abandonment", "churn_indicator", "return_refund"]],
+    "Risk, friction, and negative persona analysis": [["risk_or_friction", "recency", "cart_abandonment", "churn_indicator", "return_refund"]],
     "Response/conversion analysis": [["conversion_or_response", "binary_target"]],
     "Response prediction model": [["binary_target"]],
-    "Geographic profiling": [vocab.GEOGRAPHIC_ROLES],
-    "Demographic profiling": [["age", "gender", "income", "education", "life_stage"]],
+    "Geographic and environmental profiling": [vocab.GEOGRAPHIC_ROLES],
+    "Demographic and socioeconomic profiling": [["age", "gender", "income", "education", "life_stage"]],
     "B2B ICP and buying-committee analysis": [vocab.B2B_ROLES],
     "ROI and marketing-effectiveness diagnostics": [["campaign_exposure", "promotion_usage", "channel", *_VALUE]],
 }
@@ -150,17 +154,18 @@ def availability(mapping: DataFrame) -> DataFrame:
     def lacks(wanted: list[str]) -> Column:
         return F.when(~F.arrays_overlap(roles, _role_array(wanted)), F.concat(F.lit("no field for "), _listed(_role_array(wanted))))
 
-    def row(analysis: str, status: Column, reason: Column) -> Column:
-        return F.struct(F.lit(analysis).alias("analysis"), status.alias("status"), reason.alias("reason"))
+    def row(analysis: str | Column, status: Column, reason: Column) -> Column:
+        return F.struct((F.lit(analysis) if isinstance(analysis, str) else analysis).alias("analysis"), status.alias("status"), reason.alias("reason"))
 
     rows = []
     for analysis, needed in ANALYSES.items():
-        reason = F.concat_ws("; ", *[lacks(wanted) for wanted in needed]) if needed else F.lit("")
+        reason = F.concat_ws("; ", *[lacks(wanted) for wanted in needed])
         rows.append(row(analysis, F.when(reason == "", "supported").otherwise("skipped"), F.nullif(reason, F.lit(""))))
     no_motives, no_behaviour = lacks(vocab.PSYCHOGRAPHIC_ROLES), lacks(vocab.BEHAVIOURAL_ROLES)
     proxy = F.concat(F.lit("inferred from "), _listed(F.array_intersect(_role_array(vocab.BEHAVIOURAL_ROLES), roles)))
     status = F.when(no_motives.isNull(), "supported").when(no_behaviour.isNull(), "proxy").otherwise("skipped")
-    rows.append(row("Psychographic and motivation analysis", status, F.when(status == "proxy", proxy).otherwise(no_motives)))
+    named = F.when(status == "supported", "Direct psychographic and motivation analysis").otherwise("Psychographic and motivation analysis")
+    rows.append(row(named, status, F.when(status == "proxy", proxy).otherwise(no_motives)))
     own_segments = F.array_contains(roles, "existing_segment")
     rows.append(row("Automatic behavioural clustering", F.when(own_segments, "skipped").otherwise("supported"), F.when(own_segments, F.lit("the dataset has its own segments"))))
 
@@ -168,8 +173,8 @@ def availability(mapping: DataFrame) -> DataFrame:
     analyses = mapping.groupBy("dataset").agg(F.collect_set("role").alias("roles")).select("dataset", F.explode(F.array(*rows)).alias("a")).select("dataset", "a.*")
     thin = coverage(mapping).where(F.col("completeness") < 35).select("dataset", F.concat(F.lit("only "), F.col("completeness"), F.lit("% of the profile is covered")).alias("reason")).distinct()
     personal = F.col("column_name").rlike(r"(?i)name|e-?mail|phone|address|postcode|birth")
-    named = mapping.where(personal).groupBy("dataset").agg(F.concat(F.lit("personal data in "), F.array_join(F.array_sort(F.collect_set("column_name")), ", ")).alias("reason"))
-    for about, found in (("Profile coverage", thin), ("Personal data", named)):
+    quoted = mapping.where(personal).groupBy("dataset").agg(F.concat(F.lit("personal data in "), F.array_join(F.array_sort(F.collect_set("column_name")), ", ")).alias("reason"))
+    for about, found in (("Profile coverage", thin), ("Personal data", quoted)):
         analyses = analyses.unionByName(found.select("dataset", F.lit(about).alias("analysis"), F.lit("warning").alias("status"), "reason"))
     return analyses
 

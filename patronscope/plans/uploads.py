@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronscope.functions.text import null_if_token
-from patronscope.operators import uploaded
+from patronscope.operators import file_reports, uploaded
 from patronscope.operators.profiling import field_flags, long_stats
 from patronscope.plans import inputs
 from patronscope.plans.catalog import suggest
+from patronscope.plans.coverage import availability, coverage, mode_of, suggestions
+from patronscope.plans.customers import RANK_WEIGHTS
+from patronscope.session import scratch_path
 from patronscope.sources import uploads as U
+from patronscope.sources.tables import write_table
 
 
 def upload_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,10 +124,92 @@ def upload_identity_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return uploaded.identity_links(clean_rows(spark, base_dir))
 
 
+def file_roles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Role and polarity of every column of every decodable file; built once per version of the uploads and edits."""
+
+    def build(path: str) -> None:
+        datasets = upload_files(spark, base_dir).select("file_id", "dataset")
+        uploaded.column_roles(column_profiles(spark, base_dir), datasets, inputs.overrides(spark, base_dir)).write.mode("overwrite").parquet(path)
+
+    return spark.read.parquet(inputs.artifact(spark, base_dir, [inputs.UPLOADS, inputs.OVERRIDES], "upload_roles", build))
+
+
+def scored_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scored records of every decodable file; built once per version of the uploads and edits."""
+
+    def build(path: str) -> None:
+        uploaded.score_records(clean_rows(spark, base_dir), file_roles(spark, base_dir)).write.mode("overwrite").parquet(path)
+
+    return spark.read.parquet(inputs.artifact(spark, base_dir, [inputs.UPLOADS, inputs.OVERRIDES], "scored_uploads", build))
+
+
 def upload_scoring_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record of every uploaded file with a record id, segment, scores and persona; stored with a summary per file."""
-    datasets = upload_files(spark, base_dir).select("file_id", "dataset")
-    roles = inputs.publish(uploaded.column_roles(column_profiles(spark, base_dir), datasets, inputs.overrides(spark, base_dir)), "upload_roles")
-    scored = inputs.publish(uploaded.score_records(clean_rows(spark, base_dir), roles), "scored_uploads")
+    scored = scored_records(spark, base_dir)
     inputs.publish(uploaded.file_summaries(scored), "upload_summaries")
     return scored
+
+
+def upload_segment_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of uploaded files without a usable segment column, segmented by clustering inside each file.
+
+    Stores ``records/`` (the segment of each record) and ``ranking/`` (the
+    segments of each file with a recommended action).
+    """
+    out = scratch_path(spark, "upload_segments")
+    columns = column_profiles(spark, base_dir)
+    found = file_reports.segment_records(scored_records(spark, base_dir), clean_rows(spark, base_dir), columns, file_roles(spark, base_dir), uploaded.privacy_gate(columns))
+    records = write_table(found, f"{out}/records")
+    ranking = write_table(file_reports.rank_file_segments(records, RANK_WEIGHTS), f"{out}/ranking")
+    return records.select("file_id", "row_no", "segment", "persona").join(ranking.drop("action"), ["file_id", "segment"]).select("file_id", "row_no", "segment", "persona", "segment_size", "dominant_persona", "composite", "inferred_rank")
+
+
+def upload_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A readable report for every uploaded file, with the figures behind it.
+
+    Stores ``reports/``, and ``mappings/`` with one JSON object per file: its
+    field mapping, coverage and analyses.
+    """
+    out = scratch_path(spark, "upload_reports")
+    rows, columns = clean_rows(spark, base_dir), column_profiles(spark, base_dir)
+    names = columns.select("file_id", "column_ordinal", "column_name")
+    mapping = file_roles(spark, base_dir).where("role is not null and role != 'ignore'").join(names, uploaded.COLUMN).withColumnRenamed("file_id", "dataset")
+    covered, analyses = coverage(mapping), availability(mapping)
+
+    def per_file(table: DataFrame, *found) -> DataFrame:
+        return table.groupBy(F.col("dataset").alias("file_id")).agg(*found)
+
+    def sorted_set(values, name: str):
+        return F.array_sort(F.collect_set(values)).alias(name)
+
+    reason = F.concat_ws(": ", "analysis", "reason")
+    advice = F.concat_ws(": ", "pillar", "suggestion")
+    parts = [
+        columns.groupBy("file_id").agg(F.count(F.lit(1)).cast("int").alias("n_columns")),
+        rows.groupBy("file_id", "values").count().groupBy("file_id").agg(F.sum("count").alias("n_rows"), F.sum(F.col("count") - 1).alias("n_duplicates")),
+        uploaded.privacy_gate(columns).groupBy("file_id").agg(F.count_if("excluded").alias("n_excluded")),
+        per_file(mode_of(mapping), F.first("mode").alias("mode")),
+        per_file(covered, F.first("completeness").alias("completeness")),
+        per_file(suggestions(covered), sorted_set(advice, "gaps")),
+        per_file(analyses, sorted_set(F.when(F.col("status") == "supported", F.col("analysis")), "supported"), sorted_set(F.when(F.col("status").isin("skipped", "proxy"), reason), "skipped")),
+        file_reports.score_summary(scored_records(spark, base_dir)),
+    ]
+    files = U.decoded_files(upload_files(spark, base_dir)).where(~F.col("rejected")).select("file_id")
+    for part in parts:
+        files = files.join(part, "file_id", "left")
+    files = files.na.fill(0, ["n_columns", "n_rows", "n_duplicates", "n_excluded", "completeness"]).na.fill("b2c", ["mode"])
+    # without any role nothing but clustering is left
+    files = files.withColumn("supported", F.coalesce("supported", F.array(F.lit("Automatic behavioural clustering"))))
+    reports = files.withColumn("report", file_reports.report_text()).select(
+        "file_id", "n_rows", "n_columns", "n_duplicates", "n_excluded", "mode", "completeness", "supported", "avg_value", "avg_risk", "dominant_persona", "report"
+    )
+    described = [
+        per_file(mapping, F.array_sort(F.collect_list(F.struct("column_ordinal", "column_name", "role", "polarity"))).alias("fields")),
+        per_file(covered, F.array_sort(F.collect_list(F.struct("pillar", "n_fields", "depth"))).alias("coverage")),
+        per_file(analyses, F.array_sort(F.collect_list(F.struct("analysis", "status", "reason"))).alias("analyses")),
+    ]
+    summary = files.select("file_id")
+    for part in described:
+        summary = summary.join(part, "file_id", "left")
+    summary.write.mode("overwrite").json(f"{out}/mappings")
+    return write_table(reports, f"{out}/reports")

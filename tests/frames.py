@@ -41,8 +41,8 @@ def _norm(v):
         return ts.to_pydatetime()
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
-    if hasattr(v, "item"):
-        return _norm(v.item())
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, bool):
