@@ -7,7 +7,9 @@ a key of many lines is found whole. A candidate is
 compressed with the text around it, by zstandard primed with a dictionary of
 ordinary identifiers; what it adds to the compressed size of that text alone is
 its novelty. Names, repeated values and identifiers add little, random keys
-nearly their whole length.
+nearly their whole length. Candidates are runs of letters, digits and ``+/_=-``;
+text between blanks and quotes that has none is a candidate as a whole, so
+passwords with punctuation are found too.
 
 Spans are ``(kind, start, end)`` in code points, end exclusive. Defined
 results: a null text counts as empty and has no spans; matches of one kind do
@@ -18,6 +20,9 @@ format; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -27,7 +32,7 @@ from pyspark.sql import functions as F
 KINDS = ("assign", "access", "hex", "novel")
 #: Compressed bytes that each character of a reported string adds at least.
 MIN_NOVELTY = 0.7
-#: The same for strings without a digit, where long words come close to random letters.
+#: The same for strings without a digit or with punctuation, where long words and addresses come close to random letters.
 MIN_LETTER_NOVELTY = 0.8
 
 _ASSIGN = re.compile(
@@ -39,6 +44,8 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _SENSITIVE = ("passw", "passphrase", "pwd", "secret", "token", "key", "credential", "auth", "bearer", "private")
 _NEAR = re.compile("|".join(_SENSITIVE), re.ASCII | re.IGNORECASE)
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
+#: Text between blanks, quotes and angle brackets.
+_CHUNK = re.compile(r"[!#-&(-;=?-_a-~]{12,}")
 #: Characters before a candidate that hold a sensitive word or the end of another secret, and around a candidate that it is compressed with.
 _REACH, _AROUND = 40, 200
 
@@ -67,21 +74,35 @@ def _size(packer: zstandard.ZstdCompressor, text: str) -> int:
     return len(packer.compress(text.encode("utf-8", "surrogatepass")))
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int, bool]]:
+    """Start and end of every candidate, and whether it is plain: with a digit and without punctuation."""
+    for chunk in _CHUNK.finditer(text):
+        plain = [m.span() for m in _CANDIDATE.finditer(text, *chunk.span())]
+        for start, end in plain:
+            yield start, end, any(c.isdigit() for c in text[start:end])
+        if not plain:
+            end = chunk.start() + len(chunk[0].rstrip(".,;:!?)"))
+            if end - chunk.start() >= 12 and any(c.isalpha() for c in chunk[0]):
+                yield chunk.start(), end, False
+
+
 def novel_spans(text: str, known: list[tuple[str, int, int]], packer: zstandard.ZstdCompressor) -> list[tuple[str, int, int]]:
     """Candidates near sensitive words that the text around them and the dictionary do not explain."""
     found, last = [], -_REACH - 1
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
+    ordered = sorted((a, b) for _, a, b in known)
+    starts, reach = [a for a, _ in ordered], list(accumulate((b for _, b in ordered), max))
+    for start, end, plain in _candidates(text):
         if start - last > _REACH and not _NEAR.search(text, max(0, start - _REACH), start):
             continue
-        if any(a < end and start < b for _, a, b in known):
+        before_end = bisect_left(starts, end)
+        if before_end and reach[before_end - 1] > start:
             last = end
             continue
         before, after = text[max(0, start - _AROUND) : start], text[end : end + _AROUND]
         least = MIN_NOVELTY
-        if not any(c.isdigit() for c in match[0]):
+        if not plain:
             before, least = _PROSE + before, MIN_LETTER_NOVELTY
-        added = _size(packer, before + after + match[0]) - _size(packer, before + after)
+        added = _size(packer, before + after + text[start:end]) - _size(packer, before + after)
         if added >= least * (end - start):
             found.append(("novel", start, end))
             last = end

@@ -155,6 +155,20 @@ def test_secret_spans(spark):
     assert found == {0: [("assign", 2, 23)], 1: [("access", 0, 18)], 2: [("hex", 0, 16)], 3: [("assign", 0, 29)], 4: [("novel", 15, 31)], 5: [], 6: []}
 
 
+def test_passwords_with_punctuation_are_secrets(spark):
+    # invented passwords
+    texts = ["password kT9$w!q2Zp#L8v@xR5&m.", "credential: xK9.mQ2.vB7.nR4.tY8.wE1", "the key contact is maria.gonzalez@mailbox.invalid today", "key: see https://www.example.com/en/help?page=2, please"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select("text", secret_scan.secret_spans().alias("s"))
+    assert [[r.text[x.start : x.end] for x in r.s] for r in rows.collect()] == [["kT9$w!q2Zp#L8v@xR5&m"], ["xK9.mQ2.vB7.nR4.tY8.wE1"], [], []]
+    assert rows.limit(0).collect() == []
+
+
+def test_a_long_text_full_of_keys_has_no_novel_spans_over_them(spark):
+    text = " ".join(f"key {i:032x}" for i in range(20_000))
+    spans = spark.createDataFrame([(text,)], "text string").select(secret_scan.secret_spans().alias("s")).first().s
+    assert len(spans) == 20_000 and {s.kind for s in spans} == {"hex"}
+
+
 def test_keys_of_many_lines_and_letters_alone_are_secrets():
     # made-up credentials
     rng = random.Random(1)
