@@ -7,9 +7,11 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from patronscope.functions.text import NULL_TOKENS, normalise_nulls
 from patronscope.operators.profiling import column_stats, field_flags
+from patronscope.operators.topk import contenders
 from patronscope.sources.tables import read_table
 
 
@@ -77,3 +79,19 @@ def test_numeric_median_matches_pandas(odd_profile, odd_pandas):
         s = pd.Series([v for v in odd_pandas[c] if v is not None], dtype=float)
         assert odd_profile[c]["median_value"] == pytest.approx(float(s.median()))
         assert odd_profile[c]["is_numeric"] is True
+
+
+def test_few_rows_of_a_large_column_are_ranked_and_its_statistics_are_exact(spark):
+    rows = spark.range(20_000).select(
+        F.format_string("u%05d", F.lit(19_999) - F.col("id")).alias("code"),
+        F.when(F.col("id") % 3 == 0, " Yes").when(F.col("id") % 3 == 1, "yes").otherwise("NO").alias("answer"),
+        F.timestamp_micros(F.col("id") * 250_000).alias("at"),
+    )
+    left = contenders(rows.withColumn("g", F.lit("g")), ["g"], F.struct("code"), 5, F.col("code"))
+    codes = sorted(r["code"] for r in left.collect())
+    assert codes[:5] == [f"u{i:05d}" for i in range(5)] and len(codes) < 2_000
+    got = {r["column_name"]: r for r in field_flags(column_stats(rows, "made_up")).collect()}
+    assert got["code"]["sample_values"] == got["code"]["mode_values"] == codes[:5] and got["code"]["unique_count"] == 20_000
+    assert got["code"]["distinct_lower"] is None and not got["code"]["binary_like"]
+    assert got["answer"]["distinct_lower"] == ["no", "yes"] and got["answer"]["binary_like"]
+    assert got["at"]["unique_count"] == 20_000 and got["at"]["mode_count"] == 4 and got["at"]["sample_values"][1] == "1970-01-01 00:00:01"
