@@ -2,9 +2,10 @@
 
 Each file is one row holding the whole CSV as bytes. Decoding tries UTF-8
 (dropping a byte-order mark) and falls back to GB18030; a file that neither
-decodes is rejected. The decode step is a small Arrow-batched helper per file
-(Spark's own ``decode`` only accepts GB18030 behind a legacy setting and
-replaces bad bytes instead of failing). Everything after it -- splitting
+decodes is rejected. Valid UTF-8 never leaves Spark SQL; only the other files
+go through a small Arrow-batched helper (Spark's own ``decode`` only accepts
+GB18030 behind a legacy setting and replaces bad bytes instead of failing), so
+Python holds few files at a time. Everything after it -- splitting
 lines, parsing quoted fields, numbering rows, exploding cells -- is Spark SQL
 over the decoded text, so files are processed in parallel.
 """
@@ -59,7 +60,12 @@ def parse_fields(line: Column) -> Column:
 
 def decoded_files(uploads: DataFrame) -> DataFrame:
     """file_id, dataset, encoding, had_bom, rejected, lines (array, header first)."""
-    dec = uploads.select("file_id", "dataset", "file_name", decode_content(F.col("content")).alias("d"))
+    content = F.col("content")
+    had_bom = F.substring(content, 1, len(BOM)) == F.lit(BOM)
+    text = F.when(had_bom, F.substring(content, F.lit(len(BOM) + 1), F.length(content))).otherwise(content).cast("string")
+    plain = F.coalesce(F.is_valid_utf8(text), F.lit(False))
+    decoded = F.struct(F.lit("utf-8").alias("encoding"), had_bom.alias("had_bom"), text.alias("text"))
+    dec = uploads.select("file_id", "dataset", "file_name", F.when(plain, decoded).otherwise(decode_content(F.when(~plain, content))).alias("d"))
     return dec.select(
         "file_id",
         "dataset",

@@ -38,6 +38,22 @@ def test_decode_and_cells(spark):
     assert not [k for k in cells if k[0] == 3]
 
 
+def test_only_other_encodings_are_decoded_in_python(spark, monkeypatch):
+    # made-up contents for the test, some of them broken on purpose
+    contents = [b"a,b\n1,2", U.BOM + "ä,b\n".encode(), U.BOM, b"", None, "编号\n".encode("gb18030"), b"\xed\xa0\x80", b"\xc0\x80", U.BOM + b"\xff\xff", "\U0001f600".encode()]
+    files = spark.createDataFrame([(i, "d", "f", None if c is None else bytearray(c)) for i, c in enumerate(contents)], "file_id long, dataset string, file_name string, content binary")
+    wanted = [U._decode_one(c) for c in contents]
+
+    def found():
+        rows = U.decoded_files(files).orderBy("file_id").collect()
+        return [(r.encoding, r.had_bom, None if r.lines is None else "\n".join(r.lines)) for r in rows]
+
+    assert found() == wanted
+    # with a decoder that knows no encoding, all UTF-8 files are still read
+    monkeypatch.setattr(U, "decode_content", lambda content: F.lit(None).cast(U.DECODED))
+    assert [f for f in found() if f[0]] == [w for w in wanted if w[0] == "utf-8"]
+
+
 def _batch_totals(df):
     return activity_totals(unique_touches(df.where(F.col("customer_id").isNotNull())).withColumn("touch_type", touch_type_clean()))
 
