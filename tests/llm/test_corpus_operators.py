@@ -7,8 +7,10 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 
@@ -216,6 +218,18 @@ def test_pieces_restore_texts_and_equal_whole_search(spark):
         assert np.allclose(whole, [scores[0], *[o["score"] for o in others[0]]])
 
 
+def test_many_texts_are_encoded_in_little_memory():
+    lattice = pieces.Lattice(pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    letters = np.random.default_rng(1).choice(np.frombuffer(b"etaoinshr   ", np.uint8), (2000, 4000))
+    texts = pa.array([None, *[row.tobytes() for row in letters]], pa.binary())
+    tracemalloc.start()
+    ids, counts, scores, others = pieces.encode_slices(lattice, texts, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(counts) == len(scores) == len(others) == 2000 and counts.sum() == len(ids)
+    assert peak < 15 * texts.nbytes
+
+
 def test_best_segmentations_equal_a_full_enumeration():
     lattice = pieces.Lattice(pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
 
