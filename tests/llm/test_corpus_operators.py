@@ -124,6 +124,21 @@ def test_most_similar_lines_are_found(spark):
     assert len(dropped & similar) >= 0.97 * len(similar)
 
 
+def test_rough_edit_counts_are_never_too_low_and_settle_long_near_copies(spark):
+    rng, rows = random.Random(5), []
+    for i in range(60):
+        words = prose(i, 150).split()
+        changed = list(words)
+        for at in rng.sample(range(len(words)), 8):
+            changed[at] = rng.choice(["", "ö", "stone wall", changed[at][::-1]])
+        rows.append((i, " ".join(words), " ".join(changed)))
+    rows += [(100, "", ""), (101, "", "some words"), (102, "some words", ""), (103, prose(1, 90), prose(2, 90)), (104, "a" * 300, "a" * 250)]
+    rough = line_dedup.edits_at_most(F.col("a"), F.col("b")).alias("rough")
+    found = spark.createDataFrame(rows, "i long, a string, b string").select("i", rough, F.levenshtein("a", "b").alias("exact"), F.length("a").alias("size")).collect()
+    assert all(r.rough >= r.exact for r in found)
+    assert sum(r.rough <= 0.2 * r.size for r in found if r.i < 60) >= 54
+
+
 def test_languages_are_learned_and_letterless_texts_are_unknown(spark, nothing):
     other = "straße über mädchen schön größe führen können müssen".split()
     rows = [(i, prose(i, 20), "en") for i in range(40)] + [(100 + i, " ".join(random.Random(i).choices(other, k=20)), "de") for i in range(40)]
